@@ -7,12 +7,15 @@ into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treadmark import schemas
+from treadmark.session import table_root
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,6 +32,17 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    @property
+    def dataset_key(self) -> str:
+        """Folder name under which tables published from these inputs live."""
+        base = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(self.root.rstrip("/")))
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:8]
+        return f"{base}-{digest}"
+
+    def output_path(self, name: str) -> str:
+        """Location of a table published from these inputs."""
+        return posixpath.join(table_root(self.spark), self.dataset_key, name)
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
