@@ -28,16 +28,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazily scanned input tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root
+        self.namespace = namespace
 
     @property
     def dataset_key(self) -> str:
-        """Folder name under which tables published from these inputs live."""
+        """Folder name under which tables published from these inputs live.
+
+        A ``namespace`` keeps a trial run's published tables apart from the
+        regular ones built from the same inputs.
+        """
         base = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(self.root.rstrip("/")))
         digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:8]
-        return f"{base}-{digest}"
+        key = f"{base}-{digest}"
+        return f"{key}-{self.namespace}" if self.namespace else key
 
     def output_path(self, name: str) -> str:
         """Location of a table published from these inputs."""
@@ -96,7 +102,7 @@ class Tables:
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
         """A copy whose named tables are replaced by the given frames."""
-        other = Tables(self.spark, self.root)
+        other = Tables(self.spark, self.root, self.namespace)
         for name, frame in frames.items():
             other.__dict__[name] = frame
         return other
