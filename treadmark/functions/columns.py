@@ -40,3 +40,16 @@ def last_day_of_window(as_of: date, months: int) -> date:
 def positive_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` when the denominator is above 0, else 0."""
     return F.when(denominator > 0, numerator / denominator).otherwise(F.lit(0.0))
+
+
+def clean_zip5(zip_code: Column) -> Column:
+    """Five-digit ZIP with feed damage undone: surrounding spaces trimmed,
+    the +4 part dropped and lost leading zeros restored; NULL unless the
+    code starts with one to five digits."""
+    digits = F.regexp_extract(F.trim(zip_code), r"^([0-9]{1,5})(-[0-9]*)?$", 1)
+    return F.when(digits != "", F.lpad(digits, 5, "0"))
+
+
+def month_start(day: Column) -> Column:
+    """First day of the month of ``day``."""
+    return F.trunc(day, "month")
