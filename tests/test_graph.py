@@ -97,3 +97,33 @@ def test_hierarchy_with_cycle_and_broken_chain(spark):
                    4: (4, 0, True, False), 5: (4, 1, True, False),
                    6: (None, None, False, True), 7: (None, None, False, True),
                    8: (None, None, False, True)}
+
+
+def test_components_match_union_find_on_long_chains(spark):
+    from treadmark.operators import graph as ops
+    # A shuffled 200-node path, a ring, a lone node and a pair.
+    order = list(range(200))
+    import random
+    random.Random(4).shuffle(order)
+    pairs = [(order[i], order[i + 1]) for i in range(199)]
+    pairs += [(300 + i, 300 + (i + 1) % 30) for i in range(30)]
+    pairs += [(500, 501)]
+    node_ids = sorted({n for p in pairs for n in p} | {400})
+    parent = {n: n for n in node_ids}
+
+    def find(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    nodes = spark.createDataFrame([(n,) for n in node_ids], "node long")
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r["node"]: (r["component"], r["component_size"])
+           for r in ops.connected_components(nodes, edges).collect()}
+    members = {}
+    for n in node_ids:
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(members[find(n)]), len(members[find(n)])) for n in node_ids}
+    assert got == want

@@ -3,7 +3,7 @@ and hierarchy flattening.
 
 Each search is a loop of frontier joins that runs on the executors. The
 driver only counts the new frontier to decide whether to go on; every round
-is checkpointed into the shared checkpoint folder, so lineage stays short
+is written into the shared checkpoint folder, so lineage stays short
 and a lost executor recomputes one round, not the whole search. A search
 that has not settled by its round limit raises instead of reporting the
 remaining nodes as unreachable.
@@ -11,6 +11,9 @@ remaining nodes as unreachable.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,13 @@ class RoundLimitExceeded(RuntimeError):
 
 
 def _settle(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one round's result under the shared checkpoint folder and read
+    it back, so the next round plans against files, not against every
+    earlier round."""
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "rounds", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def grid_cells(codes: DataFrame, column: str = "zip_code") -> DataFrame:
@@ -118,32 +126,48 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each node with the smallest node of its component (edges undirected).
 
-    Labels spread one hop per round as minima over neighbours until no label
-    changes.
+    Every node keeps a parent no larger than itself in its own component,
+    itself at first. Each round hooks parents: for every edge, the parent of
+    one end may move to the other end's parent when that is smaller, the
+    least offer winning. It then shortcuts: each node takes its parent's
+    parent. Parents only fall, so when a round changes nothing every tree
+    is a star around the component's least node. Hooking whole trees and
+    shortcutting make long chains settle in about logarithmically many
+    rounds instead of one round per hop.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    labels = _settle(nodes.select("node", F.col("node").alias("label")))
+    both = _settle(edges.select("src", "dst")
+                   .unionByName(edges.select(F.col("dst").alias("src"),
+                                             F.col("src").alias("dst")))
+                   .where(F.col("src") != F.col("dst"))
+                   .distinct())
+    parents = _settle(nodes.select("node", F.col("node").alias("parent")))
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RoundLimitExceeded(f"labels still changing after {max_rounds} rounds")
-        offered = (both.join(labels, both.src == labels.node)
-                   .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = _settle(updated)
+        at_src = parents.select(F.col("node").alias("src"), F.col("parent").alias("src_parent"))
+        at_dst = parents.select(F.col("node").alias("dst"), F.col("parent").alias("dst_parent"))
+        offers = (both.join(at_src, "src").join(at_dst, "dst")
+                  .where(F.col("dst_parent") < F.col("src_parent"))
+                  .groupBy(F.col("src_parent").alias("node"))
+                  .agg(F.min("dst_parent").alias("offer")))
+        hooked = (parents.join(offers, "node", "left")
+                  .select("node", F.col("parent").alias("before"),
+                          F.least("parent", F.coalesce("offer", "parent")).alias("parent")))
+        grand = hooked.select(F.col("node").alias("at"), F.col("parent").alias("up"))
+        # Named columns, not hooked.parent: both sides derive from one plan.
+        jumped = (hooked.join(grand, F.col("parent") == F.col("at"), "left")
+                  .select("node", "before",
+                          F.least("parent", F.coalesce("up", "parent")).alias("parent")))
+        updated = _settle(jumped.select("node", "parent",
+                                        (F.col("parent") < F.col("before")).alias("changed")))
+        parents = updated.drop("changed")
         if updated.where(F.col("changed")).count() == 0:
-            labels = updated.drop("changed")
             break
-        labels = updated.drop("changed")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"),
-                                              "component_size")
+    sizes = parents.groupBy("parent").agg(F.count(F.lit(1)).alias("component_size"))
+    return parents.join(sizes, "parent").select("node", F.col("parent").alias("component"),
+                                                "component_size")
 
 
 def flatten_hierarchy(units: DataFrame, max_rounds: int = 64) -> DataFrame:
