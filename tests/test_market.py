@@ -20,6 +20,7 @@ CASES = [
     ("market_coverage", market.market_coverage, market.MARKET_COVERAGE_SQL),
     ("top_uncovered_demand_groups", market.top_uncovered_demand_groups,
      market.TOP_UNCOVERED_DEMAND_GROUPS_SQL),
+    ("demand_capture_rate", market.demand_capture_rate, market.DEMAND_CAPTURE_RATE_SQL),
     ("top_demand_groups_by_zip3", market.top_demand_groups_by_zip3,
      market.TOP_DEMAND_GROUPS_BY_ZIP3_SQL),
 ]

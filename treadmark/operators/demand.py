@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treadmark.defaults import EXCLUDED_MARKET_VENDOR
-from treadmark.functions.columns import zip5
+from treadmark.functions.columns import shift_months, zip5
 from treadmark.operators.filters import (
     exclude_vendors, forward_window, trailing_sales,
 )
@@ -106,6 +106,48 @@ def demand_by_zip(demand: DataFrame, as_of: date, horizon: int) -> DataFrame:
                  F.count(F.lit(1)).alias("demand_rows")))
 
 
+def trailing_demand_by_zip(demand: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Demand summed per ZIP and demand group over the ``months`` whole
+    months before the month of ``as_of``."""
+    end = as_of.replace(day=1)
+    start = shift_months(end, -months)
+    return (demand.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+            .groupBy("zip_code", *GROUP)
+            .agg(F.sum("atd_units").alias("atd_units"),
+                 F.sum("exp_tires").alias("exp_tires"),
+                 F.count(F.lit(1)).alias("demand_rows")))
+
+
+def group_units(sales: DataFrame, org_units: DataFrame, products: DataFrame) -> DataFrame:
+    """Units each active store sold per demand group.
+
+    A product id listed more than once with the same group counts once.
+    """
+    groups = products.select("ipm_id", *GROUP).distinct()
+    return (sales.join(active_units(org_units), "org_unit_id").join(groups, "ipm_id")
+            .groupBy(*STORE, *GROUP).agg(F.sum("units_sold").alias("units_sold")))
+
+
+def capture_rates(allocated: DataFrame, sold: DataFrame) -> DataFrame:
+    """Allocated demand beside units sold per store and demand group.
+
+    Groups present on either side appear; NULL group keys match each other.
+    A rate is NULL unless its allocated demand is above 0.
+    """
+    keys = [*STORE, *GROUP]
+    a, s = allocated.alias("a"), sold.alias("s")
+    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    joined = a.join(s, cond, "full")
+    units = F.coalesce(F.col("s.units_sold"), F.lit(0.0))
+    atd, exp = F.col("a.group_atd_units"), F.col("a.group_exp_tires")
+    return joined.select(
+        *[F.coalesce(F.col(f"a.{k}"), F.col(f"s.{k}")).alias(k) for k in keys],
+        units.alias("units_sold"),
+        atd.alias("allocated_atd_units"), exp.alias("allocated_exp_tires"),
+        F.when(atd > 0, units / atd).alias("capture_rate_atd"),
+        F.when(exp > 0, units / exp).alias("capture_rate_exp"))
+
+
 def allocate_demand(shares: DataFrame, zip_demand: DataFrame) -> DataFrame:
     """Demand per store and group: each ZIP's demand times the store's share.
 
