@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str],
     return left.join(right, cond, how)
 
 
+def _one_of(column: Column, values: list) -> Column:
+    """``column`` is one of ``values``, NULL included when listed."""
+    present = [v for v in values if v is not None]
+    test = column.isin(present) if present else F.lit(False)
+    return test | column.isNull() if len(present) < len(values) else test
+
+
 def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[str],
                order: Sequence[str], keep: str = "max",
                partition_col: str = "date") -> DataFrame:
@@ -61,8 +68,18 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     spark = batch.sparkSession
     checkpoint_dir(spark)
     columns = [f.name for f in schema.fields]
-    incoming = pick_one(batch.select(*columns), key, order, keep)
-    existing = read_or_empty(spark, path, schema).select(*columns)
+    incoming = pick_one(batch.select(*columns), key, order, keep).checkpoint(eager=True)
+    table = read_or_empty(spark, path, schema).select(*columns)
+    # Earlier versions are found from the key and partition columns alone;
+    # whole rows are then read only from the partitions that can change:
+    # those holding an earlier version and those the batch writes to. The
+    # list is at most the dates one batch touches.
+    earlier = (table.select(*key, partition_col)
+               .join(incoming.select(*key), list(key), "left_semi")
+               .select(partition_col))
+    values = [row[0] for row in
+              earlier.unionByName(incoming.select(partition_col)).distinct().collect()]
+    existing = table.where(_one_of(F.col(partition_col), values))
     old = existing.join(incoming.select(*key), list(key), "left_semi")
     winners = pick_one(old.unionByName(incoming), key, order, keep)
     changed = (old.withColumn("version", F.lit("old"))
