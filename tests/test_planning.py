@@ -155,3 +155,29 @@ def test_segments_separate_clusters(spark):
     # Segments follow the clusters and are numbered by coverage, lowest first.
     assert all(got[u]["segment"] == c for u, c in truth.items())
     assert max(r["distance"] for r in got.values()) < 0.5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_planning_queries_on_sample_tables(spark, request, which):
+    root = request.getfixturevalue(which)
+    fit = planning.demand_signal_calibration(spark, root).collect()
+    assert fit
+    for row in fit:
+        if row["weight_atd_units"] is not None:
+            assert 0 <= row["weight_atd_units"] <= 1
+            assert row["weight_atd_units"] + row["weight_exp_tires"] == pytest.approx(1.0)
+        if row["corr_atd_units"] is not None:
+            assert -1 - 1e-9 <= row["corr_atd_units"] <= 1 + 1e-9
+    forecast = planning.store_sales_forecast(spark, root)
+    rows = forecast.collect()
+    assert rows
+    keys = {(r["client_id"], r["org_unit_id"], r["size_code"], r["tier"], r["tire_type"],
+             r["forecast_month"]) for r in rows}
+    assert len(keys) == len(rows)
+    assert {r["forecast_month"] for r in rows} == {date(2026, 11, 1), date(2026, 12, 1),
+                                                  date(2027, 1, 1)}
+    for r in rows:
+        assert r["forecast_units"] == pytest.approx(r["baseline_units"] * r["demand_ratio"])
+    segments = planning.store_segments(spark, root).collect()
+    assert len({(r["client_id"], r["org_unit_id"]) for r in segments}) == len(segments)
+    assert {r["segment"] for r in segments} <= set(range(4))

@@ -136,9 +136,12 @@ def daily_units(tables: Tables, stream: DataFrame | None = None) -> tuple[str, s
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = merge_into(batch, firsts_path, schemas.TXN_LINES, TXN_KEY,
                              LATEST_ORDER, "min")
-        days = changed.select("date").where(F.col("date").isNotNull()).distinct()
-        firsts = read_or_empty(spark, firsts_path, schemas.TXN_LINES).join(days, "date",
-                                                                            "left_semi")
+        # The dates one batch touched: a short list, so the reread of first
+        # arrivals is pruned to those partitions.
+        days = [row[0] for row in
+                changed.select("date").where(F.col("date").isNotNull()).distinct().collect()]
+        firsts = read_or_empty(spark, firsts_path, schemas.TXN_LINES).where(
+            F.col("date").isin(days) if days else F.lit(False))
         on_time = firsts.where(~intake.is_late())
         counts = (on_time.groupBy("org_unit_id", "date")
                   .agg(F.sum("units_sold").alias("units_sold"),
