@@ -21,6 +21,7 @@ CASES = [
     ("top_uncovered_demand_groups", market.top_uncovered_demand_groups,
      market.TOP_UNCOVERED_DEMAND_GROUPS_SQL),
     ("demand_capture_rate", market.demand_capture_rate, market.DEMAND_CAPTURE_RATE_SQL),
+    ("zip_market_share", market.zip_market_share, market.ZIP_MARKET_SHARE_SQL),
     ("top_demand_groups_by_zip3", market.top_demand_groups_by_zip3,
      market.TOP_DEMAND_GROUPS_BY_ZIP3_SQL),
 ]
