@@ -94,7 +94,8 @@ def test_forecast_matches_recomputation(spark):
         demand.append(("05600-0001", month, "205/55R16", "Good", "Touring", 1.0, float(b)))
     tables = _tables(spark, txn, PRODUCTS, demand)
     got = {(r["org_unit_id"], r["tier"], r["forecast_month"]): r
-           for r in planning.forecast_store_sales(tables, date(2026, 11, 1)).collect()}
+           for r in planning.forecast_store_sales(tables, date(2026, 11, 1), recent=3,
+                                                  demand_weight=1.0).collect()}
     # Store 10 sold group (Good) 4 + 2 + 6 recently and 5 in March: 12 / 3 a month.
     # Its positive units by area, all groups: 012 -> 4 + 2 + 5 + 3 = 14, 056 -> 6.
     share012, share056 = 14 / 20, 6 / 20
@@ -177,7 +178,50 @@ def test_planning_queries_on_sample_tables(spark, request, which):
     assert {r["forecast_month"] for r in rows} == {date(2026, 11, 1), date(2026, 12, 1),
                                                   date(2027, 1, 1)}
     for r in rows:
-        assert r["forecast_units"] == pytest.approx(r["baseline_units"] * r["demand_ratio"])
+        w = r["demand_weight"]
+        assert 0 <= w <= 1
+        assert r["forecast_units"] == pytest.approx(
+            r["baseline_units"] * (1 + w * (r["demand_ratio"] - 1)))
     segments = planning.store_segments(spark, root).collect()
     assert len({(r["client_id"], r["org_unit_id"]) for r in segments}) == len(segments)
     assert {r["segment"] for r in segments} <= set(range(4))
+
+
+def test_backtest_scores_held_out_months(spark):
+    txn = [
+        _line(1, 10, "0000001", "01234", date(2026, 6, 5), 6.0),
+        _line(2, 10, "0000001", "01234", date(2026, 7, 5), 3.0),
+        _line(3, 10, "0000001", "01234", date(2026, 8, 5), 5.0),      # held out
+        _line(4, 10, "0000002", "01234", date(2026, 9, 5), 2.0),      # held out, new group
+        _line(5, 10, "0000001", "01234", date(2026, 11, 5), 9.0),     # after the test months
+    ]
+    tables = _tables(spark, txn, PRODUCTS, [])
+    planned = planning.forecast_backtest(tables, date(2026, 8, 1), recent=3)
+    got = {(r["tier"], r["forecast_month"]): r for r in planned.collect()}
+    assert set(got) == {("Good", date(2026, 8, 1)), ("Good", date(2026, 9, 1)),
+                        ("Good", date(2026, 10, 1)), ("Best", date(2026, 9, 1))}
+    aug = got[("Good", date(2026, 8, 1))]
+    assert aug["forecast_units"] == pytest.approx(3.0)
+    assert aug["actual_units"] == 5.0 and aug["abs_error"] == pytest.approx(2.0)
+    assert got[("Good", date(2026, 9, 1))]["actual_units"] == 0.0
+    new = got[("Best", date(2026, 9, 1))]
+    assert new["forecast_units"] == 0.0 and new["abs_error"] == pytest.approx(2.0)
+
+
+def test_demand_weight_is_learned_from_known_months(spark):
+    # Demand doubles from the recent months to the next one in the store's area.
+    demand = [("01200", date(2026, m, 1), "205/55R16", "Good", "Touring", 1.0, 10.0)
+              for m in (2, 3, 4)]
+    demand.append(("01200", date(2026, 5, 1), "205/55R16", "Good", "Touring", 1.0, 20.0))
+    base = [_line(i, 10, "0000001", "01234", date(2026, m, 3), 4.0)
+            for i, m in enumerate((2, 3, 4), start=1)]
+    # Sales follow demand: the weight is 1.
+    follows = base + [_line(9, 10, "0000001", "01234", date(2026, 5, 3), 8.0)]
+    tables = _tables(spark, follows, PRODUCTS, demand)
+    assert planning.fit_demand_weight(tables, date(2026, 6, 1), ahead=1, recent=3) \
+        == pytest.approx(1.0)
+    # Sales stay flat: the weight is 0.
+    flat = base + [_line(9, 10, "0000001", "01234", date(2026, 5, 3), 4.0)]
+    tables = _tables(spark, flat, PRODUCTS, demand)
+    assert planning.fit_demand_weight(tables, date(2026, 6, 1), ahead=1, recent=3) \
+        == pytest.approx(0.0)
