@@ -225,3 +225,13 @@ def test_demand_weight_is_learned_from_known_months(spark):
     tables = _tables(spark, flat, PRODUCTS, demand)
     assert planning.fit_demand_weight(tables, date(2026, 6, 1), ahead=1, recent=3) \
         == pytest.approx(0.0)
+
+
+def test_planning_sales_keeps_repeats_when_told_the_feed_is_clean(spark):
+    txn = [_line(1, 10, "0000001", "01234", date(2026, 8, 5), 4.0)] * 2
+    tables = _tables(spark, txn, PRODUCTS, [])
+    since, until = date(2026, 8, 1), date(2026, 9, 1)
+    once = planning.planning_sales(tables.txn_lines, tables.product_master, since, until)
+    both = planning.planning_sales(tables.txn_lines, tables.product_master, since, until,
+                                   dedupe=False)
+    assert once.count() == 1 and both.count() == 2
