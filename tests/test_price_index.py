@@ -13,6 +13,7 @@ CASES = [
     ("area_price_index", pi.area_price_index, pi.AREA_PRICE_INDEX_SQL),
     ("area_price_index_backfill", pi.area_price_index_backfill,
      pi.AREA_PRICE_INDEX_BACKFILL_SQL),
+    ("area_price_suppression", pi.area_price_suppression, pi.AREA_PRICE_SUPPRESSION_SQL),
     ("area_price_index_changes", pi.area_price_index_changes,
      pi.AREA_PRICE_INDEX_CHANGES_SQL),
     ("radius_store_counts", pi.radius_store_counts, pi.RADIUS_STORE_COUNTS_SQL),

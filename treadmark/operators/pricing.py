@@ -181,6 +181,28 @@ def min_store_rollup(weighted: DataFrame, keys: Sequence[str],
             .where(F.col("count_unique_stores") >= min_stores))
 
 
+def suppression_summary(spread: DataFrame, keys: Sequence[str], by: Sequence[str],
+                        min_stores: int = MIN_STORES) -> DataFrame:
+    """How many price groups the store minimum suppresses, and their units.
+
+    Groups of ``keys`` are counted per ``by``; a group is suppressed when
+    fewer than ``min_stores`` distinct stores sell in it.
+    """
+    groups = (spread.groupBy(*keys)
+              .agg(F.countDistinct("org_unit_id").alias("stores"),
+                   F.sum("total_units_sold").alias("units")))
+    small = F.col("stores") < min_stores
+    summary = groups.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("price_groups"),
+        F.count(F.when(~small, F.lit(1))).alias("published_groups"),
+        F.count(F.when(small, F.lit(1))).alias("suppressed_groups"),
+        F.sum("units").alias("total_units"),
+        F.coalesce(F.sum(F.when(small, F.col("units"))), F.lit(0.0)).alias("suppressed_units"))
+    return summary.withColumn(
+        "suppressed_units_share",
+        F.when(F.col("total_units") > 0, F.col("suppressed_units") / F.col("total_units")))
+
+
 def area_price_index(txn: DataFrame, products: DataFrame, tire_types: DataFrame,
                      zip_radius: DataFrame, as_ofs: Sequence[date],
                      lookbacks: Sequence[int], bounded: bool = False) -> DataFrame:
