@@ -68,3 +68,20 @@ def test_multi_batch_ingest_and_daily_units(spark, odd_dir, split_feed):
     totals = jobs.upsert_totals(isolated, sales_stream(spark, split_feed))
     assert_same(read_published(spark, totals, jobs.TOTALS_SCHEMA), con,
                 jobs.STORE_PRODUCT_SALES_UPSERT_SQL)
+
+
+def test_date_scoped_lookup_matches_when_redeliveries_keep_their_date(spark, sf001):
+    # In the sample tables every repeated txn_id is an exact copy, so it keeps its date.
+    folder = tempfile.mkdtemp(prefix="treadmark-clean-feed-")
+    con = duck(sf001)
+    con.execute("CREATE VIEW t AS SELECT *, ntile(3) OVER (ORDER BY loaded_at, txn_id) AS part "
+                "FROM txn_lines")
+    for part in range(1, 4):
+        out = os.path.join(folder, f"txn_lines_{part}.parquet")
+        con.execute(f"COPY (SELECT * EXCLUDE (part) FROM t WHERE part = {part}) "
+                    f"TO '{out}' (FORMAT PARQUET)")
+    isolated = Tables(spark, folder)
+    path = jobs.ingest_lines(isolated, sales_stream(spark, folder),
+                             redeliveries_keep_date=True)
+    assert_same(read_published(spark, path, jobs.schemas.TXN_LINES).select(*jobs.TXN_COLUMNS),
+                duck(sf001), jobs.INCREMENTAL_TRANSACTION_INGEST_SQL)

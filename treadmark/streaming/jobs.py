@@ -55,12 +55,19 @@ DAILY_SCHEMA = schemas.StructType([
 ])
 
 
-def ingest_lines(tables: Tables, stream: DataFrame | None = None) -> str:
-    """Merge the stream into the sales table, one row per ``txn_id``."""
+def ingest_lines(tables: Tables, stream: DataFrame | None = None,
+                 redeliveries_keep_date: bool = False) -> str:
+    """Merge the stream into the sales table, one row per ``txn_id``.
+
+    With ``redeliveries_keep_date`` (a feed whose redelivered lines keep
+    their sale date) each batch looks up earlier versions only in the date
+    partitions it writes, instead of in the key column of the whole table.
+    """
     path = tables.output_path(SALES_TABLE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max")
+        merge_into(batch, path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max",
+                   same_partition=redeliveries_keep_date)
 
     source = stream if stream is not None else sales_stream(tables.spark, tables.root)
     run_available(source.writeStream.foreachBatch(merge),

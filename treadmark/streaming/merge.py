@@ -58,12 +58,18 @@ def _one_of(column: Column, values: list) -> Column:
 
 def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[str],
                order: Sequence[str], keep: str = "max",
-               partition_col: str = "date") -> DataFrame:
+               partition_col: str = "date", same_partition: bool = False) -> DataFrame:
     """Merge ``batch`` into the table at ``path``; return the changed rows.
 
     The result holds each replaced old version and each new winner, with a
     ``version`` column of ``'old'`` or ``'new'``; callers use it to refresh
     what they derive from the table.
+
+    Earlier versions of a key may sit in any partition, so by default their
+    lookup reads the key and partition columns of the whole table. A feed
+    that guarantees a redelivered row keeps its partition value passes
+    ``same_partition=True``, and the lookup reads only the partitions the
+    batch itself writes to.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
@@ -74,11 +80,14 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     # whole rows are then read only from the partitions that can change:
     # those holding an earlier version and those the batch writes to. The
     # list is at most the dates one batch touches.
-    earlier = (table.select(*key, partition_col)
-               .join(incoming.select(*key), list(key), "left_semi")
-               .select(partition_col))
-    values = [row[0] for row in
-              earlier.unionByName(incoming.select(partition_col)).distinct().collect()]
+    batch_values = incoming.select(partition_col)
+    if same_partition:
+        values = [row[0] for row in batch_values.distinct().collect()]
+    else:
+        earlier = (table.select(*key, partition_col)
+                   .join(incoming.select(*key), list(key), "left_semi")
+                   .select(partition_col))
+        values = [row[0] for row in earlier.unionByName(batch_values).distinct().collect()]
     existing = table.where(_one_of(F.col(partition_col), values))
     old = existing.join(incoming.select(*key), list(key), "left_semi")
     winners = pick_one(old.unionByName(incoming), key, order, keep)
