@@ -82,18 +82,21 @@ def product_totals(lines: DataFrame) -> DataFrame:
                  F.max("loaded_at").alias("last_loaded_at")))
 
 
-def upsert_totals(tables: Tables, stream: DataFrame | None = None) -> str:
+def upsert_totals(tables: Tables, stream: DataFrame | None = None,
+                  redeliveries_keep_date: bool = False) -> str:
     """Keep per store-product totals of the deduplicated lines up to date.
 
     Each batch merges its lines, then recomputes the totals of only the keys
-    whose lines changed and swaps them into the totals table.
+    whose lines changed and swaps them into the totals table. See
+    :func:`ingest_lines` for ``redeliveries_keep_date``.
     """
     spark = tables.spark
     lines_path = tables.output_path(TOTALS_LINES_TABLE)
     totals_path = tables.output_path(TOTALS_TABLE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_into(batch, lines_path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max")
+        changed = merge_into(batch, lines_path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max",
+                             same_partition=redeliveries_keep_date)
         keys = changed.select(*PRODUCT_KEY).distinct()
         lines = read_or_empty(spark, lines_path, schemas.TXN_LINES)
         fresh = product_totals(_null_safe_join(lines, keys, PRODUCT_KEY, "left_semi"))
@@ -127,13 +130,15 @@ def maintain_zip_share(tables: Tables, as_of: date = DEFAULT_AS_OF, horizon: int
     return path
 
 
-def daily_units(tables: Tables, stream: DataFrame | None = None) -> tuple[str, str]:
+def daily_units(tables: Tables, stream: DataFrame | None = None,
+                redeliveries_keep_date: bool = False) -> tuple[str, str]:
     """Daily on-time units and lines per store; late lines go to a side table.
 
     Each line's first arrival is kept, and dropped when it has no date. A line is on time until eight days
     after midnight UTC of its sale date, so a day is closed a week after it
     ends and later lines never change it. Each batch recomputes only the
-    days its lines touched.
+    days its lines touched. See :func:`ingest_lines` for
+    ``redeliveries_keep_date``.
     """
     spark = tables.spark
     firsts_path = tables.output_path(FIRST_ARRIVALS_TABLE)
@@ -142,7 +147,7 @@ def daily_units(tables: Tables, stream: DataFrame | None = None) -> tuple[str, s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = merge_into(batch, firsts_path, schemas.TXN_LINES, TXN_KEY,
-                             LATEST_ORDER, "min")
+                             LATEST_ORDER, "min", same_partition=redeliveries_keep_date)
         # The dates one batch touched: a short list, so the reread of first
         # arrivals is pruned to those partitions.
         days = [row[0] for row in
