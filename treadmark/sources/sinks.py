@@ -81,7 +81,7 @@ def replace_snapshot_slice(df: DataFrame, path: str, schema: StructType,
     data_cols = [f.name for f in schema.fields if f.name not in values]
     existing = _read_partition(spark, path, values, schema)
     if client_filter is None:
-        kept = existing.limit(0)
+        kept = existing.where(F.lit(False))
     else:
         kept = existing.where(~F.coalesce(client_filter, F.lit(False)))
     fresh = df.to(schema).select(*data_cols)
