@@ -356,17 +356,28 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 
 def token_ids(text: Column, rank_file: bytes) -> Column:
-    """Token ids and byte offsets of each text; a null text has none."""
+    """Token ids of each text; a null text has none."""
 
-    @pandas_udf("ids array<int>, offsets array<long>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        own = encoder(rank_file)
-        ids = list(own.encode([t or "" for t in texts]))
-        return pd.DataFrame({"ids": ids, "offsets": [own.offsets(i) for i in ids]})
+    @pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        found = encoder(rank_file).encode([t or "" for t in texts])
+        return pd.Series([np.array(ids, np.int32) for ids in found], dtype=object)
 
     return encode(text)
 
 
+def token_offsets(ids: Column, rank_file: bytes) -> Column:
+    """Byte offset in its text at which each token begins."""
+
+    @pandas_udf("array<long>")
+    def offsets(arrays: pd.Series) -> pd.Series:
+        own = encoder(rank_file)
+        return pd.Series([own.offsets([] if a is None else a.tolist()) for a in arrays],
+                         dtype=object)
+
+    return offsets(ids)
+
+
 def decoded_text(ids: Column, rank_file: bytes) -> Column:
     """The bytes that an array of token ids stands for."""
 

@@ -108,9 +108,14 @@ def _sort_directly(places: np.ndarray, words: np.ndarray, hashes: RollingHash,
         new = (np.diff(group, prepend=-1) != 0) | (np.diff(key, prepend=~key[:1]) != 0)
 
 
-def suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(data: np.ndarray, length: int,
+                 wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their first ``length`` bytes, and the eight
-    bytes from each place on as a number."""
+    bytes from each place on as a number.
+
+    Only suffixes at ``wanted`` places are sure to be there, which saves work
+    where most of the data merely ends what begins before it.
+    """
     n = len(data)
     padded = np.concatenate([data, np.zeros(2 * length + 16, np.uint8)])
     words = np.zeros(n + 2 * length + 8, np.uint64)
@@ -122,8 +127,12 @@ def suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     rises = np.append(data[change[:-1] + 1] > data[change[:-1]], False)
     small = np.repeat(rises, np.diff(change, prepend=-1))
     order = np.flatnonzero(small)
+    # A large suffix gets its place from the next small one after it.
     if len(order):
-        order = _sort_directly(order, words, RollingHash(padded), length)
+        needed = wanted[order]
+        after = np.searchsorted(order, _runs(wanted)[1], side="right")
+        needed[np.minimum(after, len(order) - 1)] = True
+        order = _sort_directly(order[needed], words, RollingHash(padded), length)
     bounds = np.searchsorted(data[order], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([n - 1]))
@@ -156,7 +165,7 @@ def repeated_starts(fragments: list[bytes], length: int) -> np.ndarray:
     data = np.frombuffer(b"".join(fragments), np.uint8)
     sizes = np.array([len(f) for f in fragments])
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    order, words = suffix_array(data, length)
+    order, words = suffix_array(data, length, left >= length)
     order = order[left[order] >= length]
     same = np.ones(max(0, len(order) - 1), bool)
     for depth in range(0, length, 8):
@@ -185,15 +194,19 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _fragments(docs: DataFrame, length: int) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for a, b, text in zip(frame.a, frame.b, frame.text):
+            found, digests = [], []
+            for text in frame.text:
                 raw = text.encode("utf-8")
-                key, low, high = anchors(np.frombuffer(raw, np.uint8), length)
-                if len(key):
-                    digest = [int.from_bytes(hashlib.blake2b(raw[i:j + length], digest_size=8)
-                                             .digest(), "little", signed=True)
-                              for i, j in zip(low.tolist(), high.tolist())]
-                    yield pd.DataFrame({"a": a, "b": b, "anchor": key.view(np.int64),
-                                        "fragment": digest, "low": low, "high": high})
+                found.append(anchors(np.frombuffer(raw, np.uint8), length))
+                digests += [hashlib.blake2b(raw[i:j + length], digest_size=8).digest()
+                            for i, j in zip(found[-1][1].tolist(), found[-1][2].tolist())]
+            counts = [len(key) for key, _, _ in found]
+            key, low, high = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({
+                "a": np.repeat(frame.a.to_numpy(), counts),
+                "b": np.repeat(frame.b.to_numpy(), counts), "anchor": key.view(np.int64),
+                "fragment": np.frombuffer(b"".join(digests), np.int64), "low": low,
+                "high": high})
 
     return (docs.where(F.octet_length("text") >= length).select(*_text_id(F.col("text")), "text")
             .mapInPandas(cut, "a long, b long, anchor long, fragment long, low int, high int"))
@@ -203,20 +216,20 @@ def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of each wanted fragment."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(a, b, p["anchor"], p["fragment"], p["low"], p["n_different"],
-                     raw[p["low"]:p["end"]])
+            rows = [(a, b, p["anchor"], p["fragment"], p["low"], raw[p["low"]:p["end"]])
                     for a, b, raw, parts in zip(frame.a, frame.b,
                                                 (t.encode("utf-8") for t in frame.text),
                                                 frame.parts) for p in parts]
             yield pd.DataFrame(rows, columns=["a", "b", "anchor", "fragment", "low",
-                                              "n_different", "bytes"])
+                                              "bytes"])
 
     parts = wanted.groupBy("a", "b").agg(F.collect_list(F.struct(
-        "anchor", "fragment", "low", "end", "n_different")).alias("parts"))
+        "anchor", "fragment", "low", "end")).alias("parts"))
+    # Copies of a text lie side by side after the join; one of them is enough.
     return (docs.select(*_text_id(F.col("text")), "text").join(parts, ["a", "b"])
+            .dropDuplicates(["a", "b"])
             .mapInPandas(cut, "a long, b long, anchor long, fragment long, low int, "
-                              "n_different long, bytes binary")
-            .dropDuplicates(["anchor", "fragment"]))
+                              "bytes binary"))
 
 
 def _sorted_repeats(length: int):
@@ -287,12 +300,14 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH,
     wanted = different.join(per_anchor, "anchor").select(
         "first.a", "first.b", "anchor", "fragment", "first.low",
         (F.col("first.high") + length).alias("end"), "n_different")
-    pieces = settled(_cut_out(docs, wanted), "fragment-bytes")
-    few = pieces.where(F.col("n_different") <= sorted_fragments)
+    few = _cut_out(docs, wanted.where(F.col("n_different") <= sorted_fragments))
     found = (few.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_sorted_repeats(length), "a long, b long, low int, high int"))
-    many = _counted_repeats(pieces.where(F.col("n_different") > sorted_fragments), length)
-    return equal.unionByName(found).unionByName(many)
+    many = wanted.where(F.col("n_different") > sorted_fragments)
+    if not many.isEmpty():
+        counted = _counted_repeats(settled(_cut_out(docs, many), "fragment-bytes"), length)
+        found = found.unionByName(counted)
+    return equal.unionByName(found)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH,
