@@ -32,9 +32,9 @@ from treadmark.llm.common import read_corpus
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 #: Code points that are cut in one go.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 
 # Classes of code points, and further symbols that depend on what follows: an
 # apostrophe before a contraction of one or two letters, white space that more

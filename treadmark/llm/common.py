@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treadmark.session import checkpoint_dir
 
@@ -34,6 +35,17 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers up to which a table is sent to every executor, at
+#: most some 30 MB.
+BROADCAST_ROWS = 500_000
+
+
+def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, marked for broadcasting if a count shows it to be small enough.
+    Larger tables are joined by a shuffle. ``df`` should be settled."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def sorted_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Whole groups of equal ``key`` from frames sorted by it.
 

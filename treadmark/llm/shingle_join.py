@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadmark.llm.common import read_corpus, settled, sorted_groups
+from treadmark.llm.common import read_corpus, settled, sized, sorted_groups
 from treadmark.operators.graph import connected_components
 
 SHINGLE = 5
@@ -316,7 +316,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     wanted = parts.join(sets, "set_key").select(
         "set_key", "component", "n", "copies", F.col("first.doc_id").alias("from_id"),
         F.col("first.text_key").alias("from_text"))
-    members = _with_shingles(docs, settled(wanted, "candidates"))
+    members = _with_shingles(docs, sized(settled(wanted, "candidates")))
     compared = settled(_sorted_by(_in_blocks(members, "component").select(
         "task", "set_key", "copies", "own", "cross", "shingles"), "task").mapInPandas(
         _exact_links(similarity), "set_key string, links long, neighbour string"), "links")
@@ -344,25 +344,24 @@ def one_of_each(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
     Rows that repeat both id and text are copies too, so one of them stays.
     Documents without a word are in no class and all stay.
     """
-    group = F.coalesce("class_key", F.concat_ws("/", F.lit("alone"), "doc_id", "text_key"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key"))
-    rows = duplicates.groupBy(group.alias("class_key"), "doc_id", "text_key").agg(
-        F.count(F.lit(1)).alias("rows"), F.first("class_key").isNull().alias("alone"))
-    kept = settled(rows.groupBy("class_key").agg(
-        first.alias("k"), F.min_by("rows", F.struct(F.col("doc_id").isNull(), "doc_id",
-                                                    "text_key")).alias("rows"),
-        F.first("alone").alias("alone"))
-        .select(F.col("k.doc_id").alias("kept_id"), F.col("k.text_key").alias("kept_key"),
-                ((F.col("rows") > 1) & ~F.col("alone")).alias("repeated")), "kept")
-
-    def among(rows: DataFrame) -> DataFrame:
-        return docs.join(rows, docs["doc_id"].eqNullSafe(rows["kept_id"])
-                         & (F.xxhash64(docs["text"]) == rows["kept_key"]), "left_semi")
-
-    if kept.where("repeated").isEmpty():
-        return among(kept)
-    return among(kept.where("not repeated")).unionByName(
-        among(kept.where("repeated")).dropDuplicates(["doc_id", "text"]))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    rows = duplicates.where(F.col("class_key").isNotNull()).groupBy(
+        "class_key", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+    firsts = rows.groupBy("class_key").agg(F.min(order).alias("first"))
+    marked = settled(rows.join(firsts, "class_key").select(
+        F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "rows",
+        order.eqNullSafe(F.col("first")).alias("first"))
+        .where("not first or rows > 1"), "duplicate-rows")
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return docs.join(sized(rows), docs["doc_id"].eqNullSafe(rows["own_id"])
+                         & (F.xxhash64(docs["text"]) == rows["own_key"]), how)
+
+    repeated = marked.where("first")
+    rest = joined(marked, "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

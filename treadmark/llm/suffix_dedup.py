@@ -67,9 +67,10 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         size *= 2
     n = len(data) - length + 1
     least = np.minimum(least[:n], least[width - size:width - size + n])
-    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    return hashes[place[first]], first, np.append(first[1:], n) - 1
+    found = hashes[(least & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    # Periodic text has one anchor again and again; it stays in one piece.
+    first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+    return found[first], first, np.append(first[1:], n) - 1
 
 
 def _sort_directly(places: np.ndarray, words: np.ndarray, hashes: RollingHash,
