@@ -128,15 +128,14 @@ def text_sets(docs: DataFrame, runs: int) -> DataFrame:
         "buckets")
 
 
-def _resembling(marks: np.ndarray, sizes: np.ndarray, i: int, similarity: float) -> np.ndarray:
-    """Which rows after ``i`` may be as similar to it as asked, allowing for
-    four standard deviations of the sketch."""
-    rest = marks[i + 1:]
-    either = np.maximum(1, ((rest != 0) | (marks[i] != 0)).sum(1))
-    same = ((rest == marks[i]) & (rest != 0)).sum(1)
-    least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / either)
-    low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
-    return (same >= least * either) & (low >= similarity * high)
+def _resembling(marks: np.ndarray, other: np.ndarray, similarity: float,
+                deviations: float = 4) -> np.ndarray:
+    """Which rows of ``marks`` may be as similar to ``other`` as asked, allowing
+    for four standard deviations of the sketch."""
+    either = np.maximum(1, ((marks != 0) | (other != 0)).sum(1))
+    same = ((marks == other) & (marks != 0)).sum(1)
+    least = similarity - deviations * np.sqrt(similarity * (1 - similarity) / either)
+    return same >= least * either
 
 
 def _bucket_edges(similarity: float):
@@ -149,7 +148,10 @@ def _bucket_edges(similarity: float):
             label = np.arange(len(group))
             edges = []
             for i in range(len(group) - 1):
-                for j in i + 1 + np.flatnonzero(_resembling(marks, sizes, i, similarity)):
+                low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
+                alike = (low >= similarity * high) & _resembling(marks[i + 1:], marks[i],
+                                                                 similarity)
+                for j in i + 1 + np.flatnonzero(alike):
                     if label[i] != label[j]:
                         edges.append((keys[i], keys[j]))
                         label[label == label[j]] = label[i]
@@ -159,6 +161,30 @@ def _bucket_edges(similarity: float):
     return compare
 
 
+def _led(rows: DataFrame, similarity: float) -> DataFrame:
+    """Compare the sets of large buckets with one leader each.
+
+    ``near`` sets, as similar to the leader as asked, need no further search:
+    whatever is similar to them is at most twice as far from the leader, and
+    all sets up to there are ``linked`` to it.
+    """
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            own, other = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, SKETCH)
+                          for x in (frame.pop("sketch"), frame.pop("leader_sketch")))
+            frame["near"] = _resembling(own, other, similarity, deviations=0)
+            frame["linked"] = _resembling(own, other, 2 * similarity - 1)
+            yield frame
+
+    leaders = settled(rows.groupBy("bucket").agg(
+        F.min(F.struct("set_key", "sketch")).alias("l")).select(
+        "bucket", F.col("l.set_key").alias("leader"), F.col("l.sketch").alias("leader_sketch")),
+        "leaders")
+    return rows.join(sized(leaders, 100_000), "bucket").select(
+        "bucket", "set_key", "leader", "sketch", "leader_sketch").mapInPandas(
+        compare, "bucket long, set_key string, leader string, near boolean, linked boolean")
+
+
 def _split_again(rows: DataFrame) -> DataFrame:
     """Send the sets of large buckets on by further picks, from their sketch."""
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,7 +251,11 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
         large = shared.where(F.col("n") > BUCKET)
         if level == SPLITS or large.isEmpty():
             break
-        split = _split_again(large.join(own, "set_key").select("bucket", "set_key", "sketch"))
+        led = settled(_led(large.join(own, "set_key"), similarity), "led-buckets")
+        found.append(led.where("linked and set_key != leader").select(
+            F.col("leader").alias("src"), F.col("set_key").alias("dst")).distinct())
+        split = _split_again(led.where("not near").select("bucket", "set_key")
+                             .join(own, "set_key").select("bucket", "set_key", "sketch"))
         rows = settled(split.select("bucket", "set_key").distinct(), "split-buckets")
         shared = settled(rows.join(_shared(rows), "bucket"), "buckets")
     edges = found[0]

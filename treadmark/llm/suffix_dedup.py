@@ -53,10 +53,11 @@ class RollingHash:
         return (self.total[start + length] - self.total[start]) * self.back[start]
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, with the first and last start of its passages."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Hash of each anchor, the first and last start of its passages, and how
+    often it stands there: periodic text has one anchor again and again."""
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
     hashes = RollingHash(data)(np.arange(len(data) - GRAM + 1), GRAM)
     mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     # The place in the low half makes the leftmost of equal hashes the least.
@@ -67,10 +68,11 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         size *= 2
     n = len(data) - length + 1
     least = np.minimum(least[:n], least[width - size:width - size + n])
-    found = hashes[(least & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    # Periodic text has one anchor again and again; it stays in one piece.
+    place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    found = hashes[place]
     first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-    return found[first], first, np.append(first[1:], n) - 1
+    moves = np.add.reduceat(np.diff(place, prepend=-1) != 0, first, dtype=np.int64)
+    return found[first], first, np.append(first[1:], n) - 1, moves
 
 
 def _sort_directly(places: np.ndarray, words: np.ndarray, hashes: RollingHash,
@@ -201,16 +203,17 @@ def _fragments(docs: DataFrame, length: int) -> DataFrame:
                 found.append(anchors(np.frombuffer(raw, np.uint8), length))
                 digests += [hashlib.blake2b(raw[i:j + length], digest_size=8).digest()
                             for i, j in zip(found[-1][1].tolist(), found[-1][2].tolist())]
-            counts = [len(key) for key, _, _ in found]
-            key, low, high = (np.concatenate(x) for x in zip(*found))
+            counts = [len(f[0]) for f in found]
+            key, low, high, places = (np.concatenate(x) for x in zip(*found))
             yield pd.DataFrame({
                 "a": np.repeat(frame.a.to_numpy(), counts),
                 "b": np.repeat(frame.b.to_numpy(), counts), "anchor": key.view(np.int64),
                 "fragment": np.frombuffer(b"".join(digests), np.int64), "low": low,
-                "high": high})
+                "high": high, "places": places})
 
     return (docs.where(F.octet_length("text") >= length).select(*_text_id(F.col("text")), "text")
-            .mapInPandas(cut, "a long, b long, anchor long, fragment long, low int, high int"))
+            .mapInPandas(cut, "a long, b long, anchor long, fragment long, low int, high int, "
+                              "places int"))
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -284,10 +287,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH,
         raise ValueError(f"length must be at least {GRAM}")
     every = settled(_fragments(docs, length), "fragments")
     anchors_shared = (every.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("fragment").alias("least"),
-        F.max("fragment").alias("most")).where("n > 1")
-        .select("anchor", (F.col("least") != F.col("most")).alias("differ")))
-    shared = settled(every.join(anchors_shared, "anchor"), "shared-fragments")
+        F.count(F.lit(1)).alias("n"), F.sum("places").alias("places"),
+        F.min("fragment").alias("least"), F.max("fragment").alias("most")).where("places > 1")
+        .select("anchor", ((F.col("least") != F.col("most")) | (F.col("n") == 1))
+                .alias("differ")))
+    shared = settled(every.drop("places").join(anchors_shared, "anchor"), "shared-fragments")
 
     different = shared.where("differ").groupBy("anchor", "fragment").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("a", "b", "low", "high")).alias("first"))
