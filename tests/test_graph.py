@@ -127,3 +127,11 @@ def test_components_match_union_find_on_long_chains(spark):
         members.setdefault(find(n), []).append(n)
     want = {n: (min(members[find(n)]), len(members[find(n)])) for n in node_ids}
     assert got == want
+
+
+def test_lcm_flags_values_beyond_64_bits(spark):
+    from treadmark.operators.aggregates import group_lcm
+
+    rows = spark.createDataFrame([(1, 1e19), (1, 3.0), (2, 4.0), (2, 6.0)], "k int, value double")
+    got = {r.k: (r.lcm, r.overflow) for r in group_lcm(rows, ["k"]).collect()}
+    assert got == {1: (None, True), 2: (12, False)}

@@ -7,6 +7,7 @@ import os
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -42,10 +43,10 @@ def test_append_typed_binds_by_name_and_casts(spark):
 
 def test_replace_partition_touches_only_its_partition(spark):
     path = _folder()
-    rows = spark.createDataFrame([(1, "a", 3), (2, "b", 6)], "client_id long, name string, h long")
-    rows.write.partitionBy("h").parquet(path)
+    for row, h in (((1, "a"), 3), ((2, "b"), 6)):
+        replace_partition(spark.createDataFrame([row], SCHEMA), path, {"h": h})
     replace_partition(spark.createDataFrame([], SCHEMA), path, {"h": 3})
-    back = spark.read.parquet(path)
+    back = read_published(spark, path, StructType([*SCHEMA.fields, StructField("h", LongType())]))
     assert [(r["client_id"], r["h"]) for r in back.collect()] == [(2, 6)]
 
 
@@ -66,3 +67,17 @@ def test_snapshot_slice_refresh_is_scoped_and_idempotent(spark):
     assert got == {("2026-11-01", 2, "two"), ("2026-11-01", None, "none"),
                    ("2026-10-01", 1, "old")}
     assert back.count() == 3
+
+
+def test_a_failed_write_and_a_new_version_leave_readers_alone(spark):
+    path = _folder()
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), path)
+    held = read_published(spark, path, SCHEMA)
+    broken = spark.createDataFrame([(3, "c")], SCHEMA).withColumn(
+        "name", F.raise_error(F.lit("stopped on purpose for this test")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(broken, path)
+    assert read_published(spark, path, SCHEMA).count() == 2
+    replace_table(spark.createDataFrame([(4, "d")], SCHEMA), path)
+    assert held.count() == 2
+    assert [r.name for r in read_published(spark, path, SCHEMA).collect()] == ["d"]

@@ -85,3 +85,13 @@ def test_date_scoped_lookup_matches_when_redeliveries_keep_their_date(spark, sf0
                              redeliveries_keep_date=True)
     assert_same(read_published(spark, path, jobs.schemas.TXN_LINES).select(*jobs.TXN_COLUMNS),
                 duck(sf001), jobs.INCREMENTAL_TRANSACTION_INGEST_SQL)
+
+
+def test_a_feed_folder_reads_like_a_feed_file(spark, sf001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf001, "txn_lines.parquet")).limit(300)
+    lines.repartition(3).write.parquet(str(tmp_path / "txn_lines.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    back = read_published(spark, jobs.ingest_lines(tables), jobs.schemas.TXN_LINES)
+    assert back.count() == lines.select("txn_id").distinct().count()
+    with pytest.raises(FileNotFoundError):
+        jobs.ingest_lines(Tables(spark, str(tmp_path / "missing")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import posixpath
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,9 @@ from treadmark.operators import scorecard as sc
 from treadmark.plans.market import (
     _BLEND, _market_sales_sql, compute_market_sales, coverage_of, publish_market_sales,
 )
-from treadmark.sources.sinks import replace_partition, replace_snapshot_slice
+from treadmark.sources.sinks import (
+    is_published, read_published, replace_snapshot_slice, replace_table,
+)
 from treadmark.sources.tables import Tables
 
 SCORECARD_TABLE = "store_summary_data"
@@ -62,7 +63,7 @@ def read_slice(spark: SparkSession, path: str, as_of: date, horizon: int,
     """Rows of one published slice, limited to a client scope if given."""
     data = schemas.StructType([f for f in schemas.STORE_SUMMARY.fields
                                if f.name not in ("snapshot_date", "horizon")])
-    rows = spark.read.schema(data).parquet(_slice_dir(path, as_of, horizon))
+    rows = read_published(spark, _slice_dir(path, as_of, horizon), data)
     if client_filter is not None:
         rows = rows.where(F.coalesce(client_filter, F.lit(False)))
     return (rows.withColumns({"snapshot_date": F.lit(as_of),
@@ -85,21 +86,11 @@ def publish_store_summary(tables: Tables, as_of: date = DEFAULT_AS_OF, horizon:
     return read_slice(tables.spark, path, as_of, horizon, client_filter)
 
 
-def _run_finished(tables: Tables, as_of: date, horizon: int) -> bool:
-    spark = tables.spark
-    marker = posixpath.join(tables.output_path(RUNS_TABLE),
-                            f"snapshot_date={as_of.isoformat()}", f"horizon={horizon}")
-    try:
-        spark.read.format("text").load(posixpath.join(marker, "_SUCCESS"))
-        return True
-    except AnalysisException:
-        return False
-
-
-def _mark_finished(tables: Tables, as_of: date, horizon: int) -> None:
-    done = tables.spark.range(1).select(F.current_timestamp().alias("finished_at"))
-    replace_partition(done, tables.output_path(RUNS_TABLE),
-                      {"snapshot_date": as_of, "horizon": horizon})
+def _run_marker(tables: Tables, as_of: date, horizon: int) -> str:
+    """Where a finished run is noted. The folder names the state of the inputs,
+    so a run over changed inputs is not taken for finished."""
+    return posixpath.join(_slice_dir(tables.output_path(RUNS_TABLE), as_of, horizon),
+                          f"inputs={tables.input_digest()}")
 
 
 def run_all_horizons(tables: Tables, as_of: date = DEFAULT_AS_OF,
@@ -109,13 +100,15 @@ def run_all_horizons(tables: Tables, as_of: date = DEFAULT_AS_OF,
 
     Each horizon's slice is replaced whole and then marked finished, so a
     run resumed after a stop skips finished horizons and redoes the rest.
+    Changed inputs make every horizon due again.
     """
     spark = tables.spark
     for horizon in horizons:
-        if resume and _run_finished(tables, as_of, horizon):
+        marker = _run_marker(tables, as_of, horizon)
+        if resume and is_published(spark, marker):
             continue
         publish_store_summary(tables, as_of, horizon)
-        _mark_finished(tables, as_of, horizon)
+        replace_table(spark.range(1).select(F.current_timestamp().alias("finished_at")), marker)
     path = tables.output_path(SCORECARD_TABLE)
     slices = [read_slice(spark, path, as_of, h) for h in horizons]
     result = slices[0]

@@ -1,34 +1,76 @@
 """Publishing results as Parquet tables.
 
-Writes go through Spark's file committer, so a failed task or a lost
-executor is retried without leaving partial files in the table; a rerun of
-a job replaces what the previous run wrote instead of appending to it.
+Every write of a table, or of one of its partitions, makes a new version folder
+inside it. A version counts once Spark has committed it, and readers take the
+newest one when they start. So a failed write leaves the former rows in place,
+jobs may publish the same table at the same time, and a result that someone
+still holds stays readable. Earlier versions are kept; remove them by age when
+no job can still read them.
 """
 
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treadmark.session import checkpoint_dir
+
+VERSION = "version-"
+
+
+def _list(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Names in a folder, and whether each is a folder; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    return [(x.getPath().getName(), x.isDirectory()) for x in files.listStatus(folder)]
+
+
+def current_versions(spark: SparkSession, path: str) -> list[str]:
+    """The newest committed version of the table, or of each partition."""
+    names = [name for name, is_folder in _list(spark, path) if is_folder]
+    versions = sorted((n for n in names if n.startswith(VERSION)), reverse=True)
+    for name in versions:
+        if ("_SUCCESS", False) in _list(spark, posixpath.join(path, name)):
+            return [posixpath.join(path, name)]
+    return [found for name in sorted(names) if "=" in name
+            for found in current_versions(spark, posixpath.join(path, name))]
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a version of this table or partition has been committed."""
+    return bool(current_versions(spark, path))
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a published table with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a published table with its declared schema, as it stands now.
+
+    A table that is only appended to has no versions and is read as it lies.
+    """
+    versions = current_versions(spark, path)
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*versions) if versions \
+        else reader.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a published table; one that does not exist yet has no rows."""
+    if not _list(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_published(spark, path, schema)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df``, even when it is empty."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Publish ``df`` as the new version of the whole table, even when it is empty."""
+    version = f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(posixpath.join(path, version))
 
 
 def append_typed(df: DataFrame, path: str, schema: StructType) -> None:
@@ -50,18 +92,7 @@ def replace_partition(df: DataFrame, path: str, values: dict[str, object]) -> No
     ``df`` holds the table's columns without the partition columns named in
     ``values``; rows of other partitions are not touched.
     """
-    target = _partition_dir(path, values)
-    df.drop(*values.keys()).write.mode("overwrite").parquet(target)
-
-
-def _read_partition(spark: SparkSession, path: str, values: dict[str, object],
-                    schema: StructType) -> DataFrame:
-    data_schema = StructType([f for f in schema.fields if f.name not in values])
-    target = _partition_dir(path, values)
-    try:
-        return spark.read.schema(data_schema).parquet(target)
-    except AnalysisException:
-        return spark.createDataFrame([], data_schema)
+    replace_table(df.drop(*values.keys()), _partition_dir(path, values))
 
 
 def replace_snapshot_slice(df: DataFrame, path: str, schema: StructType,
@@ -71,20 +102,18 @@ def replace_snapshot_slice(df: DataFrame, path: str, schema: StructType,
 
     The table is partitioned by ``snapshot_date`` and ``horizon``. Existing
     rows of this date and horizon are kept unless ``client_filter`` is true
-    for them (a NULL filter keeps the row); ``df`` is then added. The kept
-    and new rows are checkpointed before the partition is overwritten, so
-    the write never reads the files it replaces. Reruns leave no duplicates
-    and other dates and horizons are untouched.
+    for them (a NULL filter keeps the row); ``df`` is then added. Both become
+    a new version of the partition. Reruns leave no duplicates and other
+    dates and horizons are untouched.
     """
     spark = df.sparkSession
     values = {"snapshot_date": snapshot_date, "horizon": horizon}
     data_cols = [f.name for f in schema.fields if f.name not in values]
-    existing = _read_partition(spark, path, values, schema)
+    data = StructType([f for f in schema.fields if f.name not in values])
+    existing = read_or_empty(spark, _partition_dir(path, values), data)
     if client_filter is None:
         kept = existing.where(F.lit(False))
     else:
         kept = existing.where(~F.coalesce(client_filter, F.lit(False)))
     fresh = df.to(schema).select(*data_cols)
-    checkpoint_dir(spark)
-    staged = kept.select(*data_cols).unionByName(fresh).checkpoint(eager=True)
-    staged.write.mode("overwrite").parquet(_partition_dir(path, values))
+    replace_partition(kept.select(*data_cols).unionByName(fresh), path, values)

@@ -45,6 +45,21 @@ class Tables:
         key = f"{base}-{digest}"
         return f"{key}-{self.namespace}" if self.namespace else key
 
+    def input_digest(self) -> str:
+        """Changes whenever a file of the input tables does: a digest of the
+        files' names, sizes and modification times."""
+        spark = self.spark
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = []
+        for name in schemas.INPUTS:
+            table = spark._jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
+            files = store.listFiles(table, True) if store.exists(table) else None
+            while files is not None and files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
     def output_path(self, name: str) -> str:
         """Location of a table published from these inputs."""
         return posixpath.join(table_root(self.spark), self.dataset_key, name)

@@ -13,7 +13,9 @@ from treadmark.defaults import DEFAULT_AS_OF
 from treadmark.operators import demand, intake
 from treadmark.sources.sinks import read_published, replace_table
 from treadmark.sources.tables import Tables
-from treadmark.streaming.merge import _null_safe_join, merge_into, read_or_empty
+from treadmark.streaming.merge import (
+    _null_safe_join, merge_into, overwrite_partitions, read_or_empty,
+)
 from treadmark.streaming.source import checkpoint_for, run_available, sales_stream
 
 TXN_KEY = ["txn_id"]
@@ -158,10 +160,10 @@ def daily_units(tables: Tables, stream: DataFrame | None = None,
         counts = (on_time.groupBy("org_unit_id", "date")
                   .agg(F.sum("units_sold").alias("units_sold"),
                        F.count(F.lit(1)).alias("lines")))
-        (counts.select(*[f.name for f in DAILY_SCHEMA.fields]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(daily_path))
-        (firsts.where(intake.is_late()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(late_path))
+        overwrite_partitions(counts.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path,
+                             DAILY_SCHEMA, "date", days)
+        overwrite_partitions(firsts.where(intake.is_late()), late_path, schemas.TXN_LINES,
+                             "date", days)
 
     source = stream if stream is not None else sales_stream(spark, tables.root)
     run_available(source.writeStream.foreachBatch(merge),

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from treadmark.session import checkpoint_dir
+from treadmark.sources.sinks import read_or_empty
 
 
 def pick_one(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -33,13 +33,6 @@ def pick_one(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return df.groupBy(*key).agg(pick.alias("_w")).select(*key, "_w.*").select(*df.columns)
 
 
-def read_or_empty(spark, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str],
                     how: str) -> DataFrame:
     cond = None
@@ -56,6 +49,23 @@ def _one_of(column: Column, values: list) -> Column:
     return test | column.isNull() if len(present) < len(values) else test
 
 
+def overwrite_partitions(rows: DataFrame, path: str, schema: StructType, partition_col: str,
+                         touched: list) -> None:
+    """Replace the ``touched`` partitions of a table by ``rows``.
+
+    A partition without rows gets no files from a dynamic overwrite, so it is
+    cleared explicitly. ``touched`` holds at most the dates of one batch.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_col).parquet(path)
+    filled = {row[0] for row in rows.select(partition_col).distinct().collect()}
+    data = StructType([f for f in schema.fields if f.name != partition_col])
+    for value in set(touched) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
+        rows.sparkSession.createDataFrame([], data).write.mode("overwrite").parquet(
+            f"{path}/{partition_col}={folder}")
+
+
 def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[str],
                order: Sequence[str], keep: str = "max",
                partition_col: str = "date", same_partition: bool = False) -> DataFrame:
@@ -98,17 +108,6 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     kept = _null_safe_join(existing, touched, [partition_col], "left_semi") \
         .join(incoming.select(*key), list(key), "left_anti")
     rewritten = kept.unionByName(winners).checkpoint(eager=True)
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
-    # A partition whose only rows moved elsewhere gets no files from the
-    # dynamic overwrite; clear it explicitly. These are at most the dates
-    # one batch touched, so the list is small.
-    emptied = _null_safe_join(touched, rewritten.select(partition_col).distinct(),
-                              [partition_col], "left_anti")
-    for row in emptied.collect():
-        value = row[partition_col]
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-        data = StructType([f for f in schema.fields if f.name != partition_col])
-        spark.createDataFrame([], data).write.mode("overwrite").parquet(
-            f"{path}/{partition_col}={folder}")
+    overwrite_partitions(rewritten, path, schema, partition_col,
+                         [row[0] for row in touched.collect()])
     return changed
