@@ -84,10 +84,11 @@ def packed_sequences(docs: DataFrame, rank_file: bytes, length: int = SEQUENCE)
             rest, rest_id = stream[n * room:], owners[-1]
             yield pd.DataFrame({"first_doc_id": owners[:n],
                                 "tokens": [stream[i * room:(i + 1) * room].tobytes()
-                                           for i in range(n)]})
+                                           for i in range(n)]}, dtype=object)
         if len(rest):
             full = np.concatenate([rest, np.full(room - len(rest), END, np.uint16)])
-            yield pd.DataFrame({"first_doc_id": [rest_id], "tokens": [full.tobytes()]})
+            yield pd.DataFrame({"first_doc_id": [rest_id], "tokens": [full.tobytes()]},
+                               dtype=object)
 
     return docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(
         pack, "first_doc_id string, tokens binary").withColumn(
