@@ -36,6 +36,9 @@ SPLIT_PICKS = 8
 #: Sets that one task compares with each other.
 BUCKET = 1000
 SPLITS = 2
+#: Buckets are split only above this size. Below it, comparing all blocks with
+#: each other copies each set less often than further picks would.
+SPLIT_ABOVE = BUCKET * SPLIT_PICKS
 SKETCH = 128
 
 _WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
@@ -149,8 +152,8 @@ def _bucket_edges(similarity: float):
             edges = []
             for i in range(len(group) - 1):
                 low, high = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
-                alike = (low >= similarity * high) & _resembling(marks[i + 1:], marks[i],
-                                                                 similarity)
+                alike = ((low >= similarity * high) & (label[i + 1:] != label[i])
+                         & _resembling(marks[i + 1:], marks[i], similarity))
                 for j in i + 1 + np.flatnonzero(alike):
                     if label[i] != label[j]:
                         edges.append((keys[i], keys[j]))
@@ -243,12 +246,12 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
     found = []
     for level in range(SPLITS + 1):
         rows = shared.join(own, "set_key")
-        small = rows if level == SPLITS else rows.where(F.col("n") <= BUCKET)
+        small = rows if level == SPLITS else rows.where(F.col("n") <= SPLIT_ABOVE)
         dealt = _in_blocks(small, "bucket").select(
             F.col("task").alias("bucket"), "set_key", "size", "sketch")
         found.append(settled(_sorted_by(dealt, "bucket").mapInPandas(
             _bucket_edges(similarity), "src string, dst string").distinct(), "bucket-edges"))
-        large = shared.where(F.col("n") > BUCKET)
+        large = shared.where(F.col("n") > SPLIT_ABOVE)
         if level == SPLITS or large.isEmpty():
             break
         led = settled(_led(large.join(own, "set_key"), similarity), "led-buckets")
