@@ -45,8 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document."""
-    return docs.select("doc_id", byte_bpe.token_ids(
-        docs["text"], byte_bpe.read_rank_file()).alias("token_ids"))
+    return byte_bpe.token_ids(docs, byte_bpe.read_rank_file())
 
 
 STAGES = [

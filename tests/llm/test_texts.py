@@ -122,3 +122,17 @@ def test_shingles_do_not_depend_on_place_or_case():
     inside = shingle_join.shingle_set("zero, ONE two; three four five six seven")
     assert len(alone) == 2 and np.isin(alone, inside).all()
     assert len(shingle_join.shingle_set("one")) == 1 and not len(shingle_join.shingle_set(None))
+
+
+def test_encoded_documents_keep_ids_and_give_null_texts_no_tokens(spark, rank_file):
+    rows = [(i, f"text number {i}") for i in range(600)] + [(None, "no id"), (7, None), (7, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows],
+                                 "doc_id long, text string, n_tokens string")
+    library = training_order._tokenizer(rank_file)
+    expected = sorted((str(i), library.encode_ordinary(t or "")) for i, t in rows)
+    assert sorted((str(r.doc_id), r.token_ids)
+                  for r in byte_bpe.token_ids(docs, rank_file).collect()) == expected
+    digests = byte_bpe.encoded_digests(docs, rank_file).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in digests) == sorted(
+        (i, len(t)) for i, t in expected)
+    assert byte_bpe.token_ids(docs.where("false"), rank_file).count() == 0

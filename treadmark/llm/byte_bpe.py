@@ -24,9 +24,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from treadmark.llm.common import read_corpus
 
@@ -34,7 +35,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct pieces a worker remembers before it starts afresh.
 CACHED_PIECES = 200_000
 #: Code points that are cut in one go.
-BATCH_CHARS = 500_000
+BATCH_CHARS = 250_000
+#: Texts that are held as Python strings and token ids at a time.
+SLICE_ROWS = 256
 
 # Classes of code points, and further symbols that depend on what follows: an
 # apostrophe before a contraction of one or two letters, white space that more
@@ -355,15 +358,31 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def token_ids(text: Column, rank_file: bytes) -> Column:
-    """Token ids of each text; a null text has none."""
+def _encoded_slices(batches: Iterator[pa.RecordBatch], rank_file: bytes
+                    ) -> Iterator[tuple[pa.Array, Iterator[list[int]]]]:
+    """Ids and token ids of a few documents at a time, so that a task holds
+    the strings and tokens of one slice, not of a whole Arrow batch."""
+    own = encoder(rank_file)
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            yield part.column(0), own.encode([t or "" for t in part.column(1).to_pylist()])
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        found = encoder(rank_file).encode([t or "" for t in texts])
-        return pd.Series([np.array(ids, np.int32) for ids in found], dtype=object)
 
-    return encode(text)
+def token_ids(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of each document; a null text has none."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, found in _encoded_slices(batches, rank_file):
+            arrays = [np.array(ids, np.int32) for ids in found]
+            ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.ListArray.from_arrays(ends, np.concatenate(arrays))],
+                ["doc_id", "token_ids"])
+
+    wanted = docs.select("doc_id", "text")
+    return wanted.mapInArrow(encode, StructType(
+        [wanted.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def token_offsets(ids: Column, rank_file: bytes) -> Column:
@@ -397,19 +416,20 @@ def encoded_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     The ids stay inside the task that made them. A null text counts as empty.
     """
 
-    @pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(rank_file)
         decimal = [b"%d" % i for i in range(max(own.tokens) + 1)]
-        for texts in batches:
-            rows = []
-            for ids in own.encode([t or "" for t in texts]):
-                line = b" ".join([decimal[i] for i in ids])
-                rows.append((len(ids), hashlib.sha256(line).hexdigest(),
-                             hashlib.sha256(own.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", digest(F.col("text")).alias("d")).select("doc_id", "d.*")
+        for doc_ids, found in _encoded_slices(batches, rank_file):
+            rows = [(len(ids), hashlib.sha256(b" ".join([decimal[i] for i in ids])).hexdigest(),
+                     hashlib.sha256(own.decode(ids)).hexdigest()) for ids in found]
+            counts, encoded, decoded = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    wanted = docs.select("doc_id", "text")
+    return wanted.mapInArrow(digest, StructType([wanted.schema["doc_id"]]).add(
+        "n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
