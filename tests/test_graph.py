@@ -135,3 +135,14 @@ def test_lcm_flags_values_beyond_64_bits(spark):
     rows = spark.createDataFrame([(1, 1e19), (1, 3.0), (2, 4.0), (2, 6.0)], "k int, value double")
     got = {r.k: (r.lcm, r.overflow) for r in group_lcm(rows, ["k"]).collect()}
     assert got == {1: (None, True), 2: (12, False)}
+
+
+def test_grid_routes_lead_out_with_directions(spark):
+    # Cells 0, 1, 2 and 32, 34 stand in two rows; 33 is missing. 500 has no link
+    # and the second grid has no first cell.
+    cells = graph.grid_cells(spark.createDataFrame(
+        [(f"{n:05d}",) for n in (0, 1, 2, 32, 34, 64, 65, 66, 500, 1001, 1002)], "zip_code string"))
+    got = sorted(map(tuple, g.grid_routes(cells).where("start in (34, 66, 500, 1002)").collect()))
+    assert got == [(34, 1, 34, "North", 2), (34, 2, 2, "West", 1), (34, 3, 1, "West", 0),
+                   (66, 1, 66, "North", 34), (66, 2, 34, "North", 2), (66, 3, 2, "West", 1),
+                   (66, 4, 1, "West", 0)]

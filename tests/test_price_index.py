@@ -1,6 +1,10 @@
 """Price index queries against their reference SQL."""
 
+from datetime import date
+
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from treadmark.plans import price_index as pi
 from tests.compare import assert_same, duck
@@ -13,6 +17,7 @@ CASES = [
     ("area_price_index", pi.area_price_index, pi.AREA_PRICE_INDEX_SQL),
     ("area_price_index_backfill", pi.area_price_index_backfill,
      pi.AREA_PRICE_INDEX_BACKFILL_SQL),
+    ("price_index_run_log", pi.price_index_run_log, pi.PRICE_INDEX_RUN_LOG_SQL),
     ("area_price_suppression", pi.area_price_suppression, pi.AREA_PRICE_SUPPRESSION_SQL),
     ("area_price_index_changes", pi.area_price_index_changes,
      pi.AREA_PRICE_INDEX_CHANGES_SQL),
@@ -29,3 +34,20 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
     n = assert_same(query(spark, root), duck(root), sql)
     if which == "sf001":
         assert n > 0
+
+
+def test_logging_a_run_again_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "log")
+    index = spark.createDataFrame(
+        [(1, "10001", "a", 10.0), (1, "10001", None, None), (1, "10002", "b", 20.0)],
+        "month_period long, zip_code string, ipm_id string, unit_retail_normalized double")
+    first, second = date(2026, 10, 1), date(2026, 11, 1)
+    pi.log_index_run(index, first, path, [1])
+    for day in (first, second, second):
+        pi.log_index_run(index.where("zip_code = '10001'"), day, path, [1, 3])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [
+        (first, 1, 3, 2, 2, 15.0), (first, 3, 0, 0, 0, None),
+        (second, 1, 2, 1, 1, 10.0), (second, 3, 0, 0, 0, None)]
+    with pytest.raises(AnalysisException):
+        pi.log_index_run(index.withColumn("unit_retail_normalized", F.lit(date(2026, 1, 1))),
+                         date(2026, 12, 1), path, [1])

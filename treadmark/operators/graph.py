@@ -14,7 +14,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treadmark.session import checkpoint_dir
@@ -91,15 +91,19 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, targets: DataFrame,
                     F.col("hops").cast("int").alias("hops")))
 
 
-def next_hops(edges: DataFrame, hops: DataFrame) -> DataFrame:
-    """For each reachable non-target node, the smallest neighbour one hop closer."""
+def next_hops(edges: DataFrame, hops: DataFrame, order: Column | None = None) -> DataFrame:
+    """For each reachable non-target node, the neighbour one hop closer that is
+    first by ``order``, an expression over the edges; then the smallest."""
+    first = F.lit(0) if order is None else order
     here = hops.where(F.col("hops") > 0).select(F.col("node").alias("src"),
                                                  F.col("hops").alias("h"))
     there = hops.where(F.col("reachable")).select(F.col("node").alias("dst"),
                                                   F.col("hops").alias("dh"))
-    return (edges.select("src", "dst").distinct().join(here, "src").join(there, "dst")
+    return (edges.select("src", "dst", first.alias("order")).distinct()
+            .join(here, "src").join(there, "dst")
             .where(F.col("dh") == F.col("h") - 1)
-            .groupBy("src").agg(F.min("dst").alias("dst"), F.first("h").alias("hops")))
+            .groupBy("src").agg(F.min(F.struct("order", "dst")).alias("next"), F.first("h").alias("hops"))
+            .select("src", "next.dst", "hops"))
 
 
 def routes(next_hop: DataFrame, starts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -87,6 +87,10 @@ AREA_PRICE_INDEX = _schema(
     ("count_unique_stores", L), ("total_units_sold", D),
     ("unit_retail_normalized", D), ("margin_dollar_normalized", D))
 
+PRICE_INDEX_RUNS = _schema(
+    ("as_of", DT), ("month_period", L), ("published_groups", L), ("centre_zips", L),
+    ("products", L), ("mean_unit_retail", D))
+
 STORE_SUMMARY = _schema(
     ("snapshot_date", DT), ("client_id", L), ("org_unit_id", L),
     ("store_name", S), ("market_coverage", D), ("sales_inventory", D),
