@@ -98,6 +98,16 @@ def test_article_text_leaves_out_what_surrounds_it():
     assert page_wrappers.region_text(page, region) == "T <1>\n\nOne link two\n\nThree four"
 
 
+@pytest.mark.parametrize("rest", ["<section><p>{0}</p></section><section><p>{0}</p></section>",
+                                  "<ul><li>{0}<li>{0}</ul>", "<blockquote>{0}</blockquote>"])
+def test_article_keeps_title_and_introduction_beside_a_long_part(rest):
+    pages = [f"<body><div>Site</div><div class=post><h1>Title {n}</h1><p>Start {n}</p>"
+             + rest.format(f"long text {n} " * 30) + "</div>" for n in "ab"]
+    for sources in (pages, pages[:1]):
+        region = page_wrappers.article_region(page_wrappers.infer_wrapper(sources))
+        assert "Title a\n\nStart a\n\nlong text a" in page_wrappers.region_text(pages[0], region)
+
+
 def test_wrapper_has_slots_options_and_repeats():
     pages = ["<article><h1>A</h1><p>x</p><p>y</p></article>",
              "<article><h1>B</h1><p>z</p><hr></article>"]
