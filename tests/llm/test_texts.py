@@ -108,6 +108,21 @@ def test_article_keeps_title_and_introduction_beside_a_long_part(rest):
         assert "Title a\n\nStart a\n\nlong text a" in page_wrappers.region_text(pages[0], region)
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single-post has-sidebar'><h1>T</h1><p>{0}</p></body>",
+    "<body><div>Site</div><div class='content-with-sidebar'><h1>T</h1><p>{0}</p></div></body>",
+    "<body><form id=all><div class='post comments-open'><h1>T</h1><p>{0}</p></div></form></body>"])
+def test_names_of_outer_containers_do_not_hide_the_article(page):
+    parts = ("<div class=sidebar>Side</div><form>Find</form>"
+             "<div id=comments><h2>Replies</h2><p>" + "long comment " * 90 + "</p></div>")
+    pages = [page.format(f"Text {n} of the article").replace("</p>", "</p>" + parts, 1)
+             for n in "ab"]
+    for sources in (pages, pages[:1]):
+        region = page_wrappers.article_region(page_wrappers.infer_wrapper(sources))
+        found = page_wrappers.region_text(pages[0], region)
+        assert found.removeprefix("Site\n\n") == "T\n\nText a of the article"
+
+
 def test_wrapper_has_slots_options_and_repeats():
     pages = ["<article><h1>A</h1><p>x</p><p>y</p></article>",
              "<article><h1>B</h1><p>z</p><hr></article>"]
