@@ -76,6 +76,20 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert page_wrappers.main_texts(pages).count() == 0
 
 
+def test_each_template_of_a_host_has_its_own_article_region(spark):
+    rows = [(i, f"http://a.example/{i}", f"<body><div class=story>Short {i}</div>"
+             f"<div class=feature id=n{i}><p>Story {i} " + "and more " * 40 + "</div>")
+            for i in range(3)]
+    rows += [(i, f"http://a.example/{i}", f"<body><div class=story><p>News {i} "
+              + "and so on " * 40 + "</div>") for i in range(10, 90)]
+    pages = spark.createDataFrame([*rows, (99, None, None)],
+                                  "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_wrappers.main_texts(pages).collect()}
+    assert all(texts[i].startswith(f"Short {i}\n\nStory {i} and more") for i in range(3))
+    assert all(texts[i].startswith(f"News {i} and so on") for i in range(10, 90))
+    assert texts[99] == "" and len(texts) == 84
+
+
 def test_training_order_reads_back_from_any_slot(spark, docs, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
