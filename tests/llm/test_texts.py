@@ -142,6 +142,19 @@ def test_license_notice_takes_the_closest_template():
     assert index.best("An ordinary sentence about a licence.") is None
 
 
+@pytest.mark.parametrize("text, license, part", [
+    ("Copyright 2024 Example Inc. All rights reserved.", "Proprietary", "All rights reserved"),
+    ("This project is released under the MIT License.", "MIT", "released under the MIT License"),
+    ("This article is licensed under CC BY 4.0.", "CC-BY-4.0", "licensed under CC BY 4.0")])
+def test_license_notice_inside_a_longer_line(text, license, part):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, 0.8)
+    for around in ("", "Some words of the text under the line. " * 40):
+        found = license_scan.find_licenses(around + text + " " + around, index)
+        assert [(n, (around + text)[a:b], d) for n, a, b, d in found] == [(license, part, 1.0)]
+    assert license_scan.find_licenses("All rights reserved.\nAll rights reserved.", index) == [
+        ("Proprietary", 0, 20, 1.0), ("Proprietary", 21, 41, 1.0)]
+
+
 def test_shingles_do_not_depend_on_place_or_case():
     alone = shingle_join.shingle_set("One two three four five six")
     inside = shingle_join.shingle_set("zero, ONE two; three four five six seven")

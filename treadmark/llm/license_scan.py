@@ -1,16 +1,16 @@
 """Finding licence texts and notices in documents.
 
-Lines and paragraphs are normalised to lower-case words and compared with
-licence templates by the Dice coefficient of their word bigrams. A part can
-only be similar to templates of about its own size, so the number of bigrams
-alone rules out most templates, and a part that shares no bigram with what is
-left is not compared at all.
+Texts are normalised to lower-case words and compared with licence templates by
+the Dice coefficient of their word bigrams. A document that shares too few
+bigrams with a template cannot hold it, which rules out nearly all pairs. In the
+others, lines, paragraphs and the passages where shared bigrams gather are
+compared, whether these are part of a line or run over many paragraphs.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from treadmark.llm.common import read_corpus
 
 SIMILARITY = 0.8
+#: Words of a template up to which every window of its size is compared.
+SHORT_TEMPLATE = 60
 
 #: Short notices and the core of short licences, by SPDX-style name.
 TEMPLATES = {
@@ -87,6 +89,9 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, str], similarity: float):
         self.similarity = similarity
         self.sets = {name: bigrams(text) for name, text in templates.items()}
+        words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+        self.sizes = {name: len(w) for name, w in words.items()}
+        self.counts = {name: Counter(zip(w, w[1:])) for name, w in words.items()}
         self.holders: dict[tuple[str, str], list[str]] = defaultdict(list)
         for name, pairs in sorted(self.sets.items()):
             for pair in pairs:
@@ -94,6 +99,64 @@ class TemplateIndex:
         ratio = similarity / (2 - similarity)
         self.bounds = {name: (len(s) * ratio, len(s) / ratio) for name, s in self.sets.items()}
         self.most = max((high for _, high in self.bounds.values()), default=0)
+        self.known = frozenset(self.holders)
+
+    def possible(self, text: str) -> list[str]:
+        """Templates that some part of the text may be similar to."""
+        words = _WORD.findall(text.lower())
+        common = Counter(name for pair in self.known.intersection(zip(words, words[1:]))
+                         for name in self.holders[pair])
+        # The pairs before the first and after the last word depend on the part.
+        return [name for name, (low, _) in self.bounds.items() if common[name] + 2 >= low and words]
+
+    def _gatherings(self, words: list[str], name: str) -> Iterator[tuple[int, int]]:
+        """Word ranges where bigrams of the template gather.
+
+        With shared bigrams scored ``2 - similarity`` and others
+        ``-similarity``, a range is similar enough when its sum reaches
+        ``similarity`` times the template's bigrams, so ranges of the highest
+        sum are the ones to compare.
+        """
+        counts = self.counts[name]
+        at, last = 0, len(words) - 1
+        while at < last:
+            if (words[at], words[at + 1]) not in counts:
+                at += 1
+                continue
+            start = stop = at
+            total = best = 0.0
+            used: Counter[tuple[str, str]] = Counter()
+            while at < last and total >= 0:
+                pair = words[at], words[at + 1]
+                at += 1
+                if used[pair] < counts.get(pair, 0):
+                    used[pair] += 1
+                    total += 2 - self.similarity
+                    if total > best:
+                        best, stop = total, at
+                else:
+                    total -= self.similarity
+            yield start, stop + 1
+            at = stop
+
+    def passages(self, words: list[str], name: str) -> Iterator[tuple[int, int, float]]:
+        """Word ranges similar to the template, with their Dice coefficient."""
+        template, size = self.sets[name], self.sizes[name]
+        for start, stop in self._gatherings(words, name):
+            ranges = [(start, stop)]
+            if size <= SHORT_TEMPLATE:
+                ranges += [(i, i + size) for i in range(max(0, start - size + 2), stop - 1)
+                           if i + size <= len(words)]
+            elif stop - start < self.bounds[name][0] - 1:
+                continue
+            scores = []
+            for a, b in ranges:
+                own = set(zip(["", *words[a:b]], [*words[a:b], ""]))
+                if self.bounds[name][0] <= len(own) <= self.bounds[name][1]:
+                    scores.append((2 * len(own & template) / (len(own) + len(template)), -a, b))
+            if scores and max(scores)[0] >= self.similarity:
+                dice, a, b = max(scores)
+                yield -a, b, dice
 
     def best(self, text: str) -> tuple[str, float] | None:
         """The most similar template and its Dice coefficient, if high enough.
@@ -111,25 +174,51 @@ class TemplateIndex:
         return (name, -score) if -score >= self.similarity else None
 
 
+def find_licenses(text: str, index: TemplateIndex) -> list[tuple[str, int, int, float]]:
+    """``(license, start, end, dice)`` of all parts that match a template.
+
+    Of parts that overlap, the one with the most shared bigrams after taking
+    off those that only the text has is kept.
+    """
+    names = index.possible(text)
+    if not names:
+        return []
+    found = []
+    for block in _cuts(text, _GAP, 0, len(text)):
+        for part in {block, *_cuts(text, _LINE_END, *block)}:
+            if match := index.best(text[slice(*part)]):
+                found.append((match[0], *part, match[1]))
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in places]
+    for name in names:
+        found += [(name, places[a][0], places[b - 1][1], dice)
+                  for a, b, dice in index.passages(words, name)]
+
+    def rank(match: tuple[str, int, int, float]) -> tuple:
+        name, start, end, dice = match
+        own = len(bigrams(text[start:end]))
+        return own - dice * (own + len(index.sets[name])), -dice, start - end, name, start
+
+    kept: list[tuple[str, int, int, float]] = []
+    for match in sorted(found, key=rank):
+        if all(match[2] <= start or end <= match[1] for _, start, end, _ in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: m[1])
+
+
 def license_findings(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                      similarity: float = SIMILARITY) -> DataFrame:
-    """Lines and paragraphs that match a licence template.
+    """Parts of documents that match a licence template.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (code points) and
-    ``dice``. Where a paragraph of several lines matches, its lines are not
-    reported again. Texts without a match, null and empty ones have no row.
+    ``dice``. Parts do not overlap. Texts without a match, null and empty ones
+    have no row.
     """
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = TemplateIndex(templates, similarity)
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame.id, frame.text):
-                text = text or ""
-                for block in _cuts(text, _GAP, 0, len(text)):
-                    whole = index.best(text[slice(*block)])
-                    for part in [block] if whole else _cuts(text, _LINE_END, *block):
-                        if match := whole or (part != block and index.best(text[slice(*part)])):
-                            rows.append((doc_id, match[0], *part, match[1]))
+            rows = [(doc_id, *match) for doc_id, text in zip(frame.id, frame.text)
+                    for match in find_licenses(text or "", index)]
             yield pd.DataFrame(rows, columns=["id", "license", "start", "end", "dice"])
 
     return (docs.select(F.col("doc_id").cast("string").alias("id"), "text")
