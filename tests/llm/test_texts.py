@@ -155,6 +155,20 @@ def test_license_notice_inside_a_longer_line(text, license, part):
         ("Proprietary", 0, 20, 1.0), ("Proprietary", 21, 41, 1.0)]
 
 
+def test_whole_licenses_and_standard_headers():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, 0.8)
+    prose = "A text about something else.\n\n" * 30
+    for name in license_scan.WHOLE_TEXTS:
+        text = license_scan.TEMPLATES[f"{name}-whole"]
+        found = license_scan.find_licenses(f"{prose}Copyright 2020 A. Writer\n\n{text}\n\n{prose}",
+                                           index)
+        assert found[0][0] == f"{name}-whole" and found[0][3] > 0.98 and len(found) == 1
+    notice = ("This program is free software: you can redistribute it and/or modify\nit under the "
+              "terms of the GNU General Public License as published by\nthe Free Software "
+              "Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    assert [f[0] for f in license_scan.find_licenses(prose + notice, index)] == ["GPL-3.0-header"]
+
+
 def test_shingles_do_not_depend_on_place_or_case():
     alone = shingle_join.shingle_set("One two three four five six")
     inside = shingle_join.shingle_set("zero, ONE two; three four five six seven")

@@ -9,6 +9,7 @@ compared, whether these are part of a line or run over many paragraphs.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,7 +24,16 @@ SIMILARITY = 0.8
 #: Words of a template up to which every window of its size is compared.
 SHORT_TEMPLATE = 60
 
-#: Short notices and the core of short licences, by SPDX-style name.
+_GNU_NOTICE = (
+    "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "{1} as published by the Free Software Foundation; either version {2} of the License, or (at "
+    "your option) any later version.")
+
+#: Licences whose whole text is in the folder ``licenses``.
+WHOLE_TEXTS = ["Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-3.0",
+               "MIT", "MPL-2.0"]
+
+#: Notices, the core of short licences and whole licences, by SPDX-style name.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
@@ -49,7 +59,26 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with "
         "or without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."),
-}
+    "BSD-text": (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:"),
+    "Apache-2.0-header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        "to in writing, software distributed under the License is distributed on an \"AS IS\" "
+        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the "
+        "License for the specific language governing permissions and limitations under the "
+        "License."),
+    "MPL-2.0-header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
+        "a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/."),
+    "GPL-2.0-header": _GNU_NOTICE.format("This program", "General Public License", 2),
+    "GPL-3.0-header": _GNU_NOTICE.format("This program", "General Public License", 3),
+    "LGPL-3.0-header": _GNU_NOTICE.format("This library", "Lesser General Public License", 3),
+} | {f"{name}-whole": pkgutil.get_data(__package__, f"licenses/{name}.txt").decode()
+     for name in WHOLE_TEXTS}
 
 _WORD = re.compile(r"[^\W_]+")
 _GAP = re.compile(r"\n(?:[ \t\r]*\n)+")
