@@ -65,6 +65,20 @@ def test_leaked_benchmark_items_are_found(spark, docs):
     assert sorted(r.doc_id for r in rest) == [4, 4, 4, 5, 6]
 
 
+def test_near_copies_of_items_with_shared_text_are_found(spark):
+    passage = [f"w{i}" for i in range(60)]
+    copy = " ".join([*passage[:30], "changed", *passage[31:]])
+    asked = [f"q{i}" for i in range(30)]
+    changed = " ".join([*passage[:30], *asked[:15], "changed", *asked[16:]])
+    docs = spark.createDataFrame([(1, copy), (2, changed)], "doc_id long, text string")
+    rows = [(i, " ".join(passage)) for i in range(5)] + [(9, " ".join(passage[:30] + asked))]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    found = decontamination.contaminated_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, round(r.similarity, 2)) for r in found} >= {
+        (1, i, 0.84) for i in range(5)}
+    assert (2, 9) in {(r.doc_id, r.item_id) for r in found}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0

@@ -6,7 +6,7 @@ does every item. Fingerprints are cut into blocks; two fingerprints that differ
 in at most ``RADIUS`` bits differ in at most a quarter of that in one of four
 blocks, so looking up every item block with up to that many bits flipped finds
 every pair within the radius. The pairs found are then compared exactly, by the
-weighted Jaccard similarity of their shingles.
+plain and weighted Jaccard similarity of their shingles.
 
 Windows without a common shingle have similarity 0, so leaving them out loses
 no match. All steps are built-in DataFrame functions.
@@ -66,16 +66,20 @@ def _block(print_: Column, number: Column) -> Column:
 
 
 def _similarity(own: Column, item: Column, weights: Column) -> Column:
-    """Weighted Jaccard similarity of two arrays of distinct shingles.
+    """Jaccard similarity of two arrays of distinct shingles, weighted or
+    plain, whichever is higher.
 
     ``weights`` holds the weights of the item's shingles, in their order;
-    shingles that only the window has weigh 1.
+    shingles that only the window has weigh as much as the item's on average.
+    The plain one keeps near copies whose change falls on the heavy shingles.
     """
     add = lambda acc, x: acc + x
     both = F.aggregate(F.zip_with(item, weights, lambda h, w: F.when(
         F.array_contains(own, h), w).otherwise(F.lit(0.0))), F.lit(0.0), add)
     alone = F.size(F.array_except(own, item))
-    return both / (F.aggregate(weights, F.lit(0.0), add) + alone)
+    whole = F.aggregate(weights, F.lit(0.0), add)
+    weighted = both / (whole + alone * whole / F.size(item))
+    return F.greatest(weighted, (F.size(own) - alone) / (F.size(item) + alone))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
