@@ -35,8 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put the kind of each piece of personal data in its place."""
-    field = personal_data.train_field(personal_data.marked_examples(docs))
-    text = personal_data.redacted(docs["text"], field)
+    text = personal_data.redacted(docs["text"], personal_data.trained_field())
     masked = docs.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
     if "n_chars" not in docs.columns:
         return masked

@@ -83,6 +83,23 @@ def test_field_learns_marked_spans_on_held_out_texts():
     assert sum(f == s for f, (_, s) in zip(found, marked[80:])) >= 38
 
 
+def test_field_adds_what_the_patterns_miss_on_held_out_examples():
+    # The numbers and addresses in the examples are made up.
+    examples = personal_data.marked_examples()
+    right = wrong = missed = 0
+    for fold in range(4):
+        field = personal_data.ChainField.train(
+            [e for i, e in enumerate(examples) if i % 4 != fold])
+        held = examples[fold::4]
+        for (text, marked), (base, every) in zip(
+                held, personal_data.all_spans([t for t, _ in held], field)):
+            added, wanted = set(every) - set(base), set(marked) - set(base)
+            right += len(added & wanted)
+            wrong += len(added - wanted)
+            missed += len(wanted - added)
+    assert right >= 0.8 * (right + missed) and right >= 0.85 * (right + wrong)
+
+
 def test_rule_counts():
     text = "a b c d e f g h\nx\na b c d e f g h\nx\n \n#1 $"
     counts, _ = quality_rules.count_text(text)

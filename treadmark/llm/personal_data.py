@@ -2,17 +2,19 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers that are written by the book. A linear-chain conditional random field
-over the shapes of words adds what the patterns miss, such as a card number that
-runs into another number before it. It is trained from a small table of texts in
-which such data are marked.
+over the shapes of words adds what the patterns miss, such as phone numbers
+without a plus, spelled-out addresses, or a card number that runs into another
+number. It is trained from ``personal_data_examples.txt``, a small table of
+made-up texts in which such data are marked by hand.
 
-The field sees chains of words: every word with a digit or an @ sign, and two
-words on either side. Other words cannot be data of these kinds.
+The field sees chains of words: every word with a digit, an @ sign or a
+spelled-out sign of an address, and three words on either side.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pkgutil
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,9 +29,7 @@ from pyspark.sql.functions import pandas_udf
 from treadmark.llm.common import read_corpus
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Texts that the field is trained from, at most.
-TRAINING_TEXTS = 2_000
-CONTEXT = 2
+CONTEXT = 3
 #: A chain's tags: 0 outside, then for each kind its first and further words.
 TAGS = 1 + 2 * len(KINDS)
 MIN_SHAPE_COUNT = 3
@@ -43,6 +43,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
+_AT = re.compile(r"[\[({]at[\])}]", re.IGNORECASE)
+_DOT = re.compile(r"[\[({](?:dot|\.)[\])}]", re.IGNORECASE)
+_CLUE = re.compile(r"[0-9@]|[\[({](?:at|AT|dot|DOT)[\])}]|\b(?:dot|DOT)\b")
+#: Words that tell more than their shape.
+CUES = frozenset("at dot tel phone call fax mobile ring text number card visa ip host server mail "
+                 "email order page year invoice version isbn item".split())
+_MARK = re.compile(r"\{(" + "|".join(KINDS) + r"):([^}]*)\}")
 _WORD = re.compile(r"\S+")
 _SHAPE = str.maketrans({**{c: "x" for c in "abcdefghijklmnopqrstuvwxyz"},
                         **{c: "X" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"},
@@ -86,22 +93,26 @@ def pattern_spans(text: str) -> list[Span]:
 def _shape(word: str) -> str:
     """The word with letters and digits levelled and runs shortened, how many
     digits it has, and for long numbers whether their check digit is right."""
-    word = word[:200]
+    word = word[:200].rstrip(".,;:!?")
+    if (cue := word.strip(".,;:!?()").lower()) in CUES:
+        return cue
+    if "at" in word.lower() or "[" in word or "(" in word:
+        word = _DOT.sub("(.)", _AT.sub("(@)", word))
     level = word.translate(_SHAPE)
-    n = level.count("0")
+    n = 0 if "(.)" in level else level.count("0")
     check = "" if n < 13 else "=" if _luhn(re.sub("[^0-9]", "", word)) else "!"
     return f"{_RUN.sub(r'\1', level)}/{min(20, n)}{check}"
 
 
 def chains(text: str) -> list[list[tuple[int, int]]]:
     """Positions of the words of each chain."""
-    if not _HINT.search(text):
+    if not _CLUE.search(text):
         return []
     words = [m.span() for m in _WORD.finditer(text)]
     out: list[list[tuple[int, int]]] = []
     end = 0
     for i, (a, b) in enumerate(words):
-        if _HINT.search(text, a, b):
+        if _CLUE.search(text, a, b):
             start = max(end, i - CONTEXT)
             if not out or start > end or end == 0:
                 out.append([])
@@ -263,25 +274,26 @@ class ChainField:
         return found
 
 
-def train_field(marked: DataFrame) -> ChainField:
-    """Train a field from texts with marked spans: ``text`` and ``spans``, an
-    array of ``(kind, start, end)``. At most ``TRAINING_TEXTS`` rows are used."""
-    rows = marked.orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS).collect()
-    return ChainField.train([(r.text, [tuple(s) for s in r.spans]) for r in rows])
-
+def marked_examples() -> list[tuple[str, list[Span]]]:
+    """The table of made-up texts, with the spans marked in them."""
+    lines = pkgutil.get_data(__package__, "personal_data_examples.txt").decode().splitlines()
+    examples = []
+    for line in lines:
+        if not line or line.startswith("#"):
+            continue
+        text, spans, at = "", [], 0
+        for match in _MARK.finditer(line):
+            text += line[at:match.start()]
+            spans.append((KINDS.index(match[1]), len(text), len(text) + len(match[2])))
+            text += match[2]
+            at = match.end()
+        examples.append((text + line[at:], spans))
+    return examples
 
-def marked_examples(docs: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
-    """A small labelled table: passages around digits and @ signs from a
-    bounded choice of documents, marked by the fixed patterns."""
-    @pandas_udf("array<struct<kind:int,start:int,end:int>>")
-    def mark(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in pattern_spans(t)]
-                          for t in texts])
 
-    passage = F.regexp_extract("text", r"(?s)(.{0,200}[0-9@].{0,200})", 1)
-    chosen = (docs.where(F.col("text").rlike("[0-9@]")).select(passage.alias("text")).distinct()
-              .orderBy(F.xxhash64("text"), "text").limit(limit))
-    return chosen.select("text", mark("text").alias("spans"))
+def trained_field() -> ChainField:
+    """The field, trained from the whole table."""
+    return ChainField.train(marked_examples())
 
 
 def all_spans(texts: list[str], field: ChainField) -> Iterator[tuple[list[Span], list[Span]]]:
@@ -335,5 +347,4 @@ def redacted(text: Column, field: ChainField) -> Column:
 
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document."""
-    docs = read_corpus(spark, root, "documents")
-    return personal_data(docs, train_field(marked_examples(docs)))
+    return personal_data(read_corpus(spark, root, "documents"), trained_field())
