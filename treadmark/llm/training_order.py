@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from treadmark.llm.byte_bpe import read_rank_file
+from treadmark.llm.byte_bpe import SLICE_ROWS, read_rank_file
 from treadmark.llm.common import read_corpus, scratch_folder
 
 #: Tokens in a sequence, the end marker included.
@@ -74,13 +74,16 @@ def packed_sequences(docs: DataFrame, rank_file: bytes, length: int = SEQUENCE)
         tokenizer = _tokenizer(rank_file)
         room = length - 1
         rest, rest_id = np.zeros(0, np.uint16), None
-        for frame in frames:
-            ids = [tokenizer.encode_ordinary(t) + [END] if t else [] for t in frame.text]
+        # A few texts at a time, so that a task holds the token lists of one slice.
+        for part in (frame.iloc[i:i + SLICE_ROWS] for frame in frames
+                     for i in range(0, len(frame), SLICE_ROWS)):
+            ids = [np.array(tokenizer.encode_ordinary(t) + [END] if t else [], np.uint16)
+                   for t in part.text]
             starts = len(rest) + np.cumsum([0, *map(len, ids)])[:-1]
-            stream = np.concatenate([rest, *(np.array(i, np.uint16) for i in ids)])
+            stream = np.concatenate([rest, *ids])
             n = len(stream) // room
             owner = np.searchsorted(starts, np.arange(n + 1) * room, side="right") - 1
-            owners = [rest_id if i < 0 else frame.id.iloc[i] for i in owner]
+            owners = [rest_id if i < 0 else part.id.iloc[i] for i in owner]
             rest, rest_id = stream[n * room:], owners[-1]
             yield pd.DataFrame({"first_doc_id": owners[:n],
                                 "tokens": [stream[i * room:(i + 1) * room].tobytes()
@@ -120,7 +123,8 @@ def write_training_order(docs: DataFrame, path: str, rank_file: bytes, key: int
 
     Every shard but the last has ``per_shard`` sequences of ``2 * length``
     bytes. Spark's text writer lays the bytes down unchanged: the line
-    separator is the end marker's two bytes.
+    separator is the end marker's two bytes. Without any tokens there are no
+    shards, and ``slots`` is empty.
     """
     spark = docs.sparkSession
     held = posixpath.join(path, "sequences")
@@ -145,7 +149,7 @@ def write_training_order(docs: DataFrame, path: str, rank_file: bytes, key: int
 def read_training_order(spark: SparkSession, path: str, first_slot: int = 0,
                         length: int = SEQUENCE, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
     """``slot`` and ``tokens`` from ``first_slot`` on. Shards before it are not
-    opened."""
+    opened. An order without shards has no rows."""
     stride = 2 * length
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,6 +162,8 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0,
                     "tokens": [content[i * stride:(i + 1) * stride] for i in range(start, n)]})
 
     files = spark.read.format("binaryFile").load(posixpath.join(path, "shards"))
+    if "shard" not in files.columns:
+        return spark.createDataFrame([], "slot long, tokens binary")
     return (files.where(F.col("shard") >= first_slot // per_shard)
             .select(F.col("shard").cast("long").alias("shard"), "content")
             .mapInPandas(cut, "slot long, tokens binary"))
