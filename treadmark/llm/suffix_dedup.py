@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadmark.llm.common import read_corpus, settled, sorted_groups
@@ -30,6 +30,9 @@ GRAM = 32
 #: their passages are counted one by one instead.
 SORTED_FRAGMENTS = 4000
 BATCH_BYTES = 1_000_000
+#: Words of 64 bits in the filter that tells which texts a join needs, at most
+#: some 30 MB. A fuller filter lets more texts through and stays right.
+FILTER_WORDS = 1 << 20
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -189,6 +192,23 @@ def _text_id(text) -> list:
     return [F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")]
 
 
+def _with_flag(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` with ``wanted``: false only where ``ids`` lacks the text.
+
+    The ids are put into a Bloom filter of bounded size, each as three bits of
+    one word, so that texts no join needs are told apart without a shuffle.
+    """
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright(b, {n}) & 63 AS INT))"
+                             for n in (0, 6, 12)))
+    word = F.pmod("a", F.lit(FILTER_WORDS)).alias("word")
+    filled = ids.select(word, bits.alias("bits")).groupBy("word").agg(
+        F.bit_or("bits").alias("filled"))
+    return (texts.withColumn("word", word).join(F.broadcast(filled), "word", "left")
+            .withColumn("wanted", F.coalesce(F.col("filled").bitwiseAND(bits) == bits,
+                                             F.lit(False)))
+            .drop("word", "filled"))
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2] - 1
@@ -229,8 +249,9 @@ def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     parts = wanted.groupBy("a", "b").agg(F.collect_list(F.struct(
         "anchor", "fragment", "low", "end")).alias("parts"))
+    texts = _with_flag(docs.select(*_text_id(F.col("text")), "text"), wanted)
     # Copies of a text lie side by side after the join; one of them is enough.
-    return (docs.select(*_text_id(F.col("text")), "text").join(parts, ["a", "b"])
+    return (texts.where("wanted").drop("wanted").join(parts, ["a", "b"])
             .dropDuplicates(["a", "b"])
             .mapInPandas(cut, "a long, b long, anchor long, fragment long, low int, "
                               "bytes binary"))
@@ -302,9 +323,9 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH,
         .select("a", "b", "low", "high"))
 
     per_anchor = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_different"))
-    wanted = different.join(per_anchor, "anchor").select(
+    wanted = settled(different.join(per_anchor, "anchor").select(
         "first.a", "first.b", "anchor", "fragment", "first.low",
-        (F.col("first.high") + length).alias("end"), "n_different")
+        (F.col("first.high") + length).alias("end"), "n_different"), "wanted-fragments")
     few = _cut_out(docs, wanted.where(F.col("n_different") <= sorted_fragments))
     found = (few.repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_sorted_repeats(length), "a long, b long, low int, high int"))
@@ -328,7 +349,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH,
         for frame in frames:
             rows = []
             for text, parts in zip(frame.pop("text"), frame.pop("parts")):
-                raw = np.frombuffer((text or "").encode("utf-8"), np.uint8)
+                raw = np.frombuffer(text.encode("utf-8"), np.uint8)
                 if parts is None:
                     rows.append((raw.tobytes(), len(raw), 0, 0))
                     continue
@@ -341,15 +362,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH,
             found = pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
             yield pd.concat([frame.reset_index(drop=True), found], axis=1)
 
-    runs = (repeated_passages(docs, length, sorted_fragments).groupBy("a", "b")
-            .agg(F.collect_set(F.struct("low", "high")).alias("parts")))
-    texts = docs.select(F.col("doc_id").cast("string").alias("id"), "text",
-                        *_text_id(F.coalesce("text", F.lit(""))))
-    return (texts.join(runs, ["a", "b"], "left").select("id", "text", "parts")
-            .mapInPandas(remove, "id string, kept binary, n_bytes long, n_removed long, "
-                                 "n_spans long")
-            .select(F.col("id").cast("long").alias("doc_id"), "kept", "n_bytes", "n_removed",
-                    "n_spans"))
+    runs = settled(repeated_passages(docs, length, sorted_fragments).groupBy("a", "b")
+                   .agg(F.collect_set(F.struct("low", "high")).alias("parts")), "repeats")
+    text = F.coalesce("text", F.lit(""))
+    texts = _with_flag(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                                   text.alias("text"), *_text_id(text)), runs)
+    whole = texts.where("not wanted").select(
+        "doc_id", F.encode("text", "UTF-8").alias("kept"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    cut = (texts.where("wanted").join(runs, ["a", "b"], "left")
+           .select(F.col("doc_id").cast("string").alias("id"), "text", "parts")
+           .mapInPandas(remove, "id string, kept binary, n_bytes long, n_removed long, "
+                                "n_spans long")
+           .select(F.col("id").cast("long").alias("doc_id"), "kept", "n_bytes", "n_removed",
+                   "n_spans"))
+    return whole.unionByName(cut)
 
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
