@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 
 from treadmark.llm import (decontamination, license_scan, page_wrappers, quality_rules,
@@ -114,3 +115,31 @@ def test_training_order_reads_back_from_any_slot(spark, docs, tmp_path):
     assert sorted(r.slot for r in every) == list(range(len(every))) and len(every) > 20
     assert {len(r.tokens) for r in every} == {64}
     assert training_order.read_training_order(spark, path, 15, 32, 10).count() == len(every) - 15
+
+
+def test_training_order_of_no_tokens_is_empty(spark, docs, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rank_file = training_order.read_rank_file()
+    for name, part in [("none", docs.limit(0)), ("null", docs.where("text is null or text = ''"))]:
+        path = str(tmp_path / name)
+        training_order.write_training_order(part, path, rank_file)
+        assert training_order.read_training_order(spark, path).count() == 0
+        assert spark.read.parquet(path + "/slots").count() == 0
+
+
+def test_shards_hold_the_packed_sequences_in_slot_order(spark, docs, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rank_file = training_order.read_rank_file()
+    path = str(tmp_path / "order")
+    one_task = docs.coalesce(1)
+    training_order.write_training_order(one_task, path, rank_file, key=5, length=32, per_shard=10)
+    packed = [bytes(r.tokens) for r in
+              training_order.packed_sequences(one_task, rank_file, 32).collect()]
+    end = training_order.END.to_bytes(2, "little")
+    read = {r.slot: bytes(r.tokens)
+            for r in training_order.read_training_order(spark, path, 0, 32, 10).collect()}
+    assert sorted(read.values()) == sorted(p + end for p in packed)
+    places = training_order.slots(np.arange(len(packed)), len(packed), 5)
+    assert [read[s] for s in places.tolist()] == [p + end for p in packed]

@@ -205,3 +205,19 @@ def test_encoded_documents_keep_ids_and_give_null_texts_no_tokens(spark, rank_fi
     assert sorted((str(r.doc_id), r.n_tokens) for r in digests) == sorted(
         (i, len(t)) for i, t in expected)
     assert byte_bpe.token_ids(docs.where("false"), rank_file).count() == 0
+
+
+def test_many_spans_and_long_zero_runs_end_soon():
+    # All numbers and notices here are made up for the test.
+    zeros = "0" * 5000 + ".1.2.3 "
+    assert personal_data.pattern_spans(zeros) == [(1, 0, 5006)]
+    field = personal_data.trained_field()
+    (base, every), = personal_data.all_spans(["a@b.de tel 0301 234567 " * 50_000], field)
+    assert len(base) == 50_000 and set(base) <= set(every)
+    apart = sorted((s, e) for _, s, e in every)
+    assert all(a[1] <= b[0] for a, b in zip(apart, apart[1:]))
+    notice = "This work is licensed under the Creative Commons Attribution 4.0 License.\n\n"
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES, license_scan.SIMILARITY)
+    one = license_scan.find_licenses(notice, index)
+    found = license_scan.find_licenses(notice * 10_000, index)
+    assert len(found) == 10_000 * len(one)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pkgutil
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -230,9 +231,12 @@ def find_licenses(text: str, index: TemplateIndex) -> list[tuple[str, int, int,
 
     kept: list[tuple[str, int, int, float]] = []
     for match in sorted(found, key=rank):
-        if all(match[2] <= start or end <= match[1] for _, start, end, _ in kept):
-            kept.append(match)
-    return sorted(kept, key=lambda m: m[1])
+        # Kept parts lie in order and apart, so only the neighbours can overlap.
+        at = bisect_left(kept, match[1], key=lambda m: m[1])
+        if (at == 0 or kept[at - 1][2] <= match[1]) and (
+                at == len(kept) or match[2] <= kept[at][1]):
+            kept.insert(at, match)
+    return kept
 
 
 def license_findings(docs: DataFrame, templates: dict[str, str] = TEMPLATES,

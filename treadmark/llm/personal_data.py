@@ -16,9 +16,11 @@ from __future__ import annotations
 import hashlib
 import pkgutil
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -79,8 +81,8 @@ def pattern_spans(text: str) -> list[Span]:
             last = match.end()
             found.append((0, start, last))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255
-               for part in match.group().split(".")):
+        parts = [part.lstrip("0") for part in match.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((1, *match.span()))
     for kind, pattern, low, high in ((2, _CARD, 13, 19), (3, _PHONE, 9, 15)):
         for match in pattern.finditer(text):
@@ -168,7 +170,8 @@ class ChainField:
     def train(cls, examples: list[tuple[str, list[Span]]], rounds: int = 150,
               rate: float = 0.1, decay: float = 1e-4) -> "ChainField":
         """Maximise the likelihood of the marked spans, by gradient ascent
-        with adaptive steps over all chains at once."""
+        with adaptive steps over all chains at once. Examples are short;
+        chains of more than 64 words are left out."""
         held = [(t, c, _tags(c, spans)) for t, spans in examples for c in chains(t)]
         seen = Counter(_shape(t[a:b]) for t, c, _ in held for a, b in c)
         shapes = {s: i + 2 for i, (s, n) in enumerate(sorted(seen.items()))
@@ -300,7 +303,11 @@ def all_spans(texts: list[str], field: ChainField) -> Iterator[tuple[list[Span],
     """Pattern spans, and these with the field's spans that touch none."""
     for text, extra in zip(texts, field.spans(texts)):
         base = sorted(pattern_spans(text))
-        more = [x for x in extra if all(x[2] <= s or e <= x[1] for _, s, e in base)]
+        places = sorted((s, e) for _, s, e in base)
+        starts = [s for s, _ in places]
+        # How far the first n pattern spans reach, for each n.
+        reach = [0, *accumulate((e for _, e in places), max)]
+        more = [x for x in extra if reach[bisect_left(starts, x[2])] <= x[1]]
         yield base, sorted(base + more)
 
 
