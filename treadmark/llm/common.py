@@ -35,6 +35,16 @@ def settled(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _byte_signs() -> list[str]:
+    others = iter(range(256, 512))
+    return [chr(b) if 33 <= b < 127 or 161 <= b < 256 and b != 173 else chr(next(others))
+            for b in range(256)]
+
+
+#: The sign that stands for each byte in a byte-level vocabulary file: printable
+#: bytes of Latin-1 stand for themselves, the others for signs from U+0100 on.
+BYTE_SIGNS = _byte_signs()
+
 #: Rows of a few numbers up to which a table is sent to every executor, at
 #: most some 30 MB.
 BROADCAST_ROWS = 500_000

@@ -104,7 +104,7 @@ class Shard:
             cluster = np.cumsum(np.diff(nearest, prepend=-1) != 0) - 1
             places, sizes = self._entries(rows)
             keys = np.repeat(cluster, sizes) * self.size + self.numbers[places]
-            by_key = np.argsort(keys, kind="stable")
+            by_key = np.argsort(keys)
             keys = keys[by_key]
             new = np.flatnonzero(np.diff(keys, prepend=-1))
             summary = np.maximum.reduceat(self.values[places][by_key], new)
@@ -118,9 +118,10 @@ class Shard:
                                np.cumsum(sizes) - sizes)
 
     def search(self, query: np.ndarray, weight: np.ndarray, best: np.ndarray,
-               top: int) -> np.ndarray:
+               top: int, floor: int = 1) -> np.ndarray:
         """``best`` (rows of score and document id) after this shard's
-        documents, for a query's distinct terms and their weights."""
+        documents, for a query's distinct terms and their weights. Scores below
+        ``floor`` are of no interest."""
         reach = weight * self.highest[query]
         order = np.argsort(-reach, kind="stable")
         query, weight, reach = query[order], weight[order], reach[order]
@@ -131,7 +132,8 @@ class Shard:
         for i, term in enumerate(query.tolist()):
             # Documents with an earlier term were dealt with under that term, so
             # only the terms from here on can add to a new one's score.
-            floor = max(1, best[-1, 0] if len(best) == top else 1)
+            if len(best) == top:
+                floor = max(floor, best[-1, 0])
             if rest[i] < floor:
                 break
             rows, cuts, keys, summary = self.clusters(term)
@@ -155,7 +157,9 @@ def _value(times: np.ndarray, n: np.ndarray, documents: int, total: int) -> np.n
 
 
 def _best_of_tasks(vectors: DataFrame, items: list[tuple[int, np.ndarray, np.ndarray]],
-                   documents: int, total: int, size: int, top: int) -> DataFrame:
+                   floors: dict[int, int], documents: int, total: int, size: int,
+                   top: int) -> DataFrame:
+    """Each task's best documents for each item that score ``floors`` or more."""
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = {item: np.zeros((0, 2), np.int64) for item, _, _ in items}
         for frame in (f.iloc[i:i + SHARD_DOCUMENTS] for f in frames
@@ -167,12 +171,12 @@ def _best_of_tasks(vectors: DataFrame, items: list[tuple[int, np.ndarray, np.nda
                           _value(times, np.repeat(frame.n.to_numpy(), lengths), documents, total),
                           size)
             for item, query, weight in items:
-                best[item] = shard.search(query, weight, best[item], top)
+                best[item] = shard.search(query, weight, best[item], top,
+                                          floors.get(item, 1))
         found = [(item, *row) for item, rows in best.items() for row in rows.tolist()]
         yield pd.DataFrame(found, columns=["item_id", "score", "doc_id"])
 
-    return vectors.where(F.size("terms") > 0).select("doc_id", "n", "terms", "times").mapInPandas(
-        search, "item_id long, score long, doc_id long")
+    return vectors.mapInPandas(search, "item_id long, score long, doc_id long")
 
 
 def _ranked(rows: DataFrame, top: int, *within: str) -> DataFrame:
@@ -216,8 +220,17 @@ def ranked_documents(docs: DataFrame, items: DataFrame, top: int = TOP,
             numbers = np.array([vocabulary[t] for t in counts], np.int64)
             times = np.array([*counts.values()], np.int64)
             weighted.append((item, numbers, times * np.array(weight, np.int64)[numbers]))
-        found = found.unionByName(_best_of_tasks(vectors, weighted, documents, total,
-                                                 len(vocabulary), top))
+        size = len(vocabulary)
+        held = vectors.where(F.size("terms") > 0)
+        # An item's tenth best of some documents is one that the tenth best of all
+        # reaches, so it lets every task skip from its first cluster on.
+        first = _best_of_tasks(held.limit(SHARD_DOCUMENTS), weighted, {}, documents, total, size,
+                               top)
+        floors = {r.item_id: r.least for r in first.groupBy("item_id").agg(
+            F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(
+            F.col("n") == top).collect()}
+        found = found.unionByName(_best_of_tasks(held, weighted, floors, documents, total, size,
+                                                 top))
     # Ranked in two steps, since an item has some rows from every task.
     spread = found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
     return _ranked(_ranked(spread, top, "part").drop("rank"), top).select(

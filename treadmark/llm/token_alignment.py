@@ -16,11 +16,10 @@ import hashlib
 import os
 import posixpath
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadmark.llm.byte_bpe import SLICE_ROWS, WHITE_SPACE
-from treadmark.llm.common import read_corpus, settled
+from treadmark.llm.common import BYTE_SIGNS, read_corpus, settled
 
 FIRST_VOCABULARY = "byte_bpe_50k.json"
 SECOND_VOCABULARY = "piece_bpe_32k.model"
 #: Alignments of words a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 _SPACE = "".join(map(re.escape, map(chr, WHITE_SPACE)))
 # A word with the white space before it. No token of either vocabulary goes
@@ -42,21 +41,9 @@ _WORD = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+(?:(?![ \n])[{_SPACE}]+[^{_SPACE}]*
 _INSIDE = re.compile(rf"[^{_SPACE}][ \n]")
 
 
-class Aligned(NamedTuple):
-    """A word's tokens of both kinds, its groups as text, and its links."""
-
-    n_first: int
-    n_second: int
-    groups: str
-    links: tuple[int, ...]
-
-
-def _byte_of_sign() -> dict[str, int]:
-    """The byte behind each sign of a byte-level vocabulary: printable signs of
-    Latin-1 stand for themselves, the rest for the others in order."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = sorted(set(range(256)) - set(plain))
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+#: A word's number of tokens of both kinds, its groups as text, and its links as
+#: 64-bit numbers: first id times 2**32 plus second id.
+Aligned = tuple[int, int, str, bytes]
 
 
 class Aligner(dict):
@@ -73,7 +60,7 @@ class Aligner(dict):
         # The names of special tokens are ordinary text here.
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        signs = _byte_of_sign()
+        signs = {sign: byte for byte, sign in enumerate(BYTE_SIGNS)}
         self.first_bytes = {i: bytes(signs[c] for c in token)
                             for token, i in self.first.get_vocab(False).items()}
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
@@ -93,18 +80,23 @@ class Aligner(dict):
             self[word] = self._aligned(word.encode(), first.ids, second[1:])
 
     def _aligned(self, raw: bytes, first: list[int], second: list[int]) -> Aligned | None:
-        own = [self.first_bytes[i] for i in first]
-        other = [self.second_bytes[i] for i in second]
-        if b"".join(own) != raw or b"".join(other) != raw:
+        if (b"".join([self.first_bytes[i] for i in first]) != raw
+                or b"".join([self.second_bytes[i] for i in second]) != raw):
             return None
-        first_ends, second_ends = (np.cumsum([len(t) for t in x]) for x in (own, other))
-        _, i, j = np.intersect1d(first_ends, second_ends, assume_unique=True, return_indices=True)
-        i, j = i.tolist(), j.tolist()
-        groups = ";".join(
-            ",".join(map(str, first[a:b + 1])) + "|" + ",".join(map(str, second[c:d + 1]))
-            for a, b, c, d in zip([0, *(x + 1 for x in i)], i, [0, *(x + 1 for x in j)], j))
-        return Aligned(len(first), len(second), groups,
-                       tuple(first[a] << 32 | second[b] for a, b in zip(i, j)))
+        groups, links = [], array("q")
+        ahead = j = start = other_start = 0
+        for i, token in enumerate(first, 1):
+            # How far the first vocabulary's tokens are ahead of the second's.
+            ahead += len(self.first_bytes[token])
+            while ahead > 0:
+                ahead -= len(self.second_bytes[second[j]])
+                j += 1
+            if ahead == 0:
+                groups.append(f"{','.join(map(str, first[start:i]))}|"
+                              f"{','.join(map(str, second[other_start:j]))}")
+                links.append(token << 32 | second[j - 1])
+                start, other_start = i, j
+        return len(first), len(second), ";".join(groups), links.tobytes()
 
     def align(self, texts: list[str]) -> Iterator[list[Aligned] | None]:
         """The aligned words of each text, or None if a token does not spell
@@ -146,10 +138,11 @@ def aligned_texts(docs: DataFrame, first: str, second: bytes) -> DataFrame:
                     if words is None:
                         continue
                     n_first, n_second, groups, linked = zip(*words)
-                    count = Counter(chain.from_iterable(linked))
-                    links.append(np.fromiter(count.keys(), np.int64, len(count)))
-                    times.append(np.fromiter(count.values(), np.int32, len(count)))
-                    rows.append((at, sum(n_first), sum(n_second), sum(map(len, linked)),
+                    every = np.frombuffer(b"".join(linked), np.int64)
+                    link, count = np.unique(every, return_counts=True)
+                    links.append(link)
+                    times.append(count.astype(np.int32))
+                    rows.append((at, sum(n_first), sum(n_second), len(every),
                                  hashlib.sha256(";".join(groups).encode()).hexdigest()))
                 if not rows:
                     continue

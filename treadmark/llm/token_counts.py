@@ -18,27 +18,28 @@ from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from treadmark.llm.common import read_corpus
+from treadmark.llm.common import BYTE_SIGNS, read_corpus
 
 VOCABULARY = "word_bpe_49k.json"
 #: Tokens that fit into a training sequence.
 LIMIT = 2048
-#: Counts a worker remembers before it starts afresh, and the longest string
+#: Word counts a worker remembers before it starts afresh, and the longest word
 #: that it remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 REMEMBERED_CHARS = 100
 
 
 class TokenCounter(dict):
-    """Counts tokens by a vocabulary in which no token spans white space; as a
-    dict it holds the counts of strings without spaces.
+    """Counts tokens by a vocabulary of words that leaves out white space; as a
+    dict it holds the counts of words and, after a space, of strings that the
+    file's own rules must normalise and cut first.
 
-    The vocabulary file's own rules normalise a string and cut it into words.
-    Its special tokens count as one token each where a text spells them out.
+    Special tokens count as one token each where a text spells them out.
     """
 
     def __init__(self, vocabulary: str):
@@ -53,9 +54,13 @@ class TokenCounter(dict):
         self.ending = parsed["model"]["end_of_word_suffix"] or ""
         special = sorted((t["content"] for t in parsed["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # Below U+0300 normalising only lower-cases, and the pattern alone cuts.
+        self.cut = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.plain = re.compile("[\0-\u02ff]*")
 
     def merged(self, word: str) -> int:
-        """The number of symbols left when no pair of neighbours has a rank."""
+        """The number of symbols left when no pair of neighbours has a rank.
+        ``word`` has one sign for each byte."""
         n = len(word)
         symbols: list[str | None] = [*word[:-1], word[-1] + self.ending]
         after = list(range(1, n + 1))
@@ -82,18 +87,29 @@ class TokenCounter(dict):
                     heapq.heappush(heap, (rank, a))
         return left
 
-    def __missing__(self, string: str) -> int:
-        parts = self.special.split(string)
-        found = len(parts) - 1 + sum(self.merged(word) for part in parts if part
-                                     for word, _ in self.words(self.normalized(part)))
-        if len(string) <= REMEMBERED_CHARS:
+    def __missing__(self, word: str) -> int:
+        if word[0] == " ":
+            found = sum(self.merged(signs) for signs, _ in self.words(self.normalized(word[1:])))
+        elif word.isascii():
+            found = self.merged(word)
+        else:
+            found = self.merged("".join([BYTE_SIGNS[b] for b in word.encode()]))
+        if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[string] = found
+            self[word] = found
         return found
 
     def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = self.special.split(text)
+        found = len(parts) - 1
+        for part in parts:
+            if self.plain.fullmatch(part):
+                found += sum(map(self.__getitem__, self.cut.findall(part.lower())))
+            else:
+                strings = part.replace("\n", " ").split(" ")
+                found += sum([self[" " + string] for string in strings])
+        return found
 
 
 @cache
