@@ -12,6 +12,7 @@ from tests.compare import assert_same, duck
 CASES = [
     ("store_quantity_lcm", g.store_quantity_lcm, g.STORE_QUANTITY_LCM_SQL, True),
     ("zip_grid_edges", g.zip_grid_edges, g.ZIP_GRID_EDGES_SQL, True),
+    ("zip_grid_routes", g.zip_grid_routes, g.ZIP_GRID_ROUTES_SQL, True),
     ("zip_reachability", g.zip_reachability, g.ZIP_REACHABILITY_SQL, True),
     ("zip_route_to_store", g.zip_route_to_store, g.ZIP_ROUTE_TO_STORE_SQL, False),
     ("zip_components", g.zip_components, g.ZIP_COMPONENTS_SQL, True),
@@ -146,3 +147,23 @@ def test_grid_routes_lead_out_with_directions(spark):
     assert got == [(34, 1, 34, "North", 2), (34, 2, 2, "West", 1), (34, 3, 1, "West", 0),
                    (66, 1, 66, "North", 34), (66, 2, 34, "North", 2), (66, 3, 2, "West", 1),
                    (66, 4, 1, "West", 0)]
+
+
+def test_strides_find_the_same_distances_as_single_steps(spark):
+    cells = graph.grid_cells(spark.createDataFrame(
+        [(f"{n:05d}",) for n in range(0, 320) if n % 7 and n % 11 or n == 0], "zip_code string"))
+    edges = graph.grid_edges(cells)
+    nodes = cells.select(F.col("node_id").alias("node"))
+    targets = spark.createDataFrame([(0,), (130,), (9999,)], "node long")
+    one = graph.shortest_hops(nodes, edges, targets)
+    far = graph.shortest_hops_by_strides(nodes, edges, targets, doublings=2)
+    assert sorted(map(tuple, far.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
+    assert far.agg(F.max("hops")).first()[0] > 8
+    with pytest.raises(graph.RoundLimitExceeded):
+        graph.shortest_hops_by_strides(nodes, edges, targets, doublings=0, max_rounds=3)
+
+
+def test_routes_on_a_cycle_raise_at_the_limit(spark):
+    ring = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "src long, dst long")
+    with pytest.raises(graph.RoundLimitExceeded):
+        graph.routes(ring, spark.createDataFrame([(1,)], "node long"), max_doublings=4)

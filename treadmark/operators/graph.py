@@ -24,6 +24,8 @@ BLOCK = 1000
 # Directions in tie-break order, with their (row, column) offsets.
 DIRECTIONS = [("North", -1, 0), ("South", 1, 0), ("East", 0, 1), ("West", 0, -1)]
 MAX_ROUNDS = 1000
+#: Rounds of joining route pieces, each of which doubles their length.
+MAX_DOUBLINGS = 20
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -91,6 +93,51 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, targets: DataFrame,
                     F.col("hops").cast("int").alias("hops")))
 
 
+def links_within(edges: DataFrame, doublings: int) -> DataFrame:
+    """Pairs (``src``, ``dst``) at most ``2 ** doublings`` edges apart, with the
+    fewest ``hops`` between them.
+
+    Each round joins the known pieces end to end. A node's surroundings must be
+    small, as on a grid, where 8 hops reach at most 144 cells.
+    """
+    near = edges.select("src", "dst", F.lit(1).alias("hops")).distinct()
+    for _ in range(doublings):
+        onward = near.select(F.col("src").alias("dst"), F.col("dst").alias("end"),
+                             F.col("hops").alias("more"))
+        longer = near.join(onward, "dst").select(
+            "src", F.col("end").alias("dst"), (F.col("hops") + F.col("more")).alias("hops"))
+        near = _settle(near.unionByName(longer).where(F.col("src") != F.col("dst"))
+                       .groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+    return near
+
+
+def shortest_hops_by_strides(nodes: DataFrame, edges: DataFrame, targets: DataFrame,
+                             doublings: int = 3, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The result of ``shortest_hops`` for graphs of long ways and few
+    neighbours: a round goes ``2 ** doublings`` edges instead of one.
+
+    Every shortest way consists of strides of that length and a rest, and all of
+    these are known links, so distances settle stride by stride.
+    """
+    near = links_within(edges, doublings)
+    best = _settle(targets.join(nodes, "node", "left_semi").distinct()
+                   .select("node", F.lit(0).alias("hops"), F.lit(True).alias("new")))
+    rounds = 0
+    while best.where("new").count() > 0:
+        rounds += 1
+        if rounds > max_rounds:
+            raise RoundLimitExceeded(f"search still growing after {max_rounds} rounds")
+        reached = best.where("new").select(F.col("node").alias("dst"), F.col("hops").alias("rest"))
+        offers = (near.join(reached, "dst").groupBy(F.col("src").alias("node"))
+                  .agg(F.min(F.col("hops") + F.col("rest")).alias("offer")))
+        closer = F.col("offer").isNotNull() & (F.col("hops").isNull()
+                                               | (F.col("offer") < F.col("hops")))
+        best = _settle(best.drop("new").join(offers, "node", "full").select(
+            "node", F.least("hops", "offer").alias("hops"), closer.alias("new")))
+    return (nodes.join(best, "node", "left")
+            .select("node", F.col("hops").isNotNull().alias("reachable"), "hops"))
+
+
 def next_hops(edges: DataFrame, hops: DataFrame, order: Column | None = None) -> DataFrame:
     """For each reachable non-target node, the neighbour one hop closer that is
     first by ``order``, an expression over the edges; then the smallest."""
@@ -106,24 +153,35 @@ def next_hops(edges: DataFrame, hops: DataFrame, order: Column | None = None) ->
             .select("src", "next.dst", "hops"))
 
 
-def routes(next_hop: DataFrame, starts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def routes(next_hop: DataFrame, starts: DataFrame,
+           max_doublings: int = MAX_DOUBLINGS) -> DataFrame:
     """Step-by-step routes ``(start, step, src, dst)`` following ``next_hop``
-    from each start until a node without a next hop."""
-    current = _settle(starts.join(next_hop, starts.node == next_hop.src)
-                      .select(F.col("node").alias("start"), F.lit(1).alias("step"),
-                              "src", "dst"))
-    result = current
-    rounds = 0
-    while current.count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RoundLimitExceeded(f"routes still growing after {max_rounds} rounds")
-        nxt = next_hop.select(F.col("src").alias("at"), F.col("dst").alias("next_dst"))
-        current = _settle(current.join(nxt, current.dst == nxt.at).select(
-            "start", (F.col("step") + 1).alias("step"), F.col("dst").alias("src"),
-            F.col("next_dst").alias("dst")))
-        result = _settle(result.unionByName(current))
-    return result
+    from each start until a node without a next hop.
+
+    Every node with a next hop begins with a piece of one step. Each round
+    appends to a piece the one that its last node begins, which doubles its
+    length, until no piece can go on. Pieces still growing at the limit, as on a
+    cycle, raise an error.
+    """
+    step = F.array(F.struct("src", "dst")).alias("steps")
+    onward = next_hop.select(F.col("src").alias("dst"), F.lit(True).alias("open"))
+    pieces = _settle(next_hop.join(onward, "dst", "left").select(
+        F.col("src").alias("node"), F.col("dst").alias("end"), step,
+        F.coalesce("open", F.lit(False)).alias("open")))
+    doublings = 0
+    while pieces.where("open").count() > 0:
+        doublings += 1
+        if doublings > max_doublings:
+            raise RoundLimitExceeded(f"routes still growing after {max_doublings} rounds")
+        rest = pieces.select(F.col("node").alias("end"), F.col("end").alias("last"),
+                             F.col("steps").alias("more"), F.col("open").alias("goes_on"))
+        longer = pieces.where("open").join(rest, "end").select(
+            "node", F.col("last").alias("end"), F.concat("steps", "more").alias("steps"),
+            F.col("goes_on").alias("open"))
+        pieces = _settle(pieces.where("not open").unionByName(longer))
+    return (starts.select("node").join(pieces, "node")
+            .select(F.col("node").alias("start"), F.posexplode("steps").alias("at", "step_taken"))
+            .select("start", (F.col("at") + 1).alias("step"), "step_taken.src", "step_taken.dst"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame,
