@@ -50,6 +50,16 @@ def clean_zip5(zip_code: Column) -> Column:
     return F.when(digits != "", F.lpad(digits, 5, "0"))
 
 
+def repaired_zip5(zip_code: Column) -> Column:
+    """The five digits that a ZIP stands for, NULL for any other text.
+
+    Spaces around it are dropped, a +4 part must have four digits, and one to
+    four digits alone lost their leading zeros. Five digits stay as they are.
+    """
+    digits = F.regexp_extract(F.trim(zip_code), r"\A(?:([0-9]{5})(?:-[0-9]{4})?|[0-9]{1,4})\z", 0)
+    return F.when(digits != "", F.lpad(F.substring(digits, 1, 5), 5, "0"))
+
+
 def month_start(day: Column) -> Column:
     """First day of the month of ``day``."""
     return F.trunc(day, "month")

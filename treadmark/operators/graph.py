@@ -11,13 +11,10 @@ remaining nodes as unreachable.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treadmark.session import checkpoint_dir
+from treadmark.session import settle
 
 GRID_WIDTH = 32
 BLOCK = 1000
@@ -32,16 +29,6 @@ class RoundLimitExceeded(RuntimeError):
     """A frontier search did not settle within its round limit."""
 
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Write one round's result under the shared checkpoint folder and read
-    it back, so the next round plans against files, not against every
-    earlier round."""
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_dir(spark), "rounds", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def grid_cells(codes: DataFrame, column: str = "zip_code") -> DataFrame:
     """Five-digit codes laid out as cells of a 32-wide grid per block of 1000."""
     v = F.col(column).cast("long")
@@ -74,7 +61,7 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, targets: DataFrame,
     unreachable) for every node.
     """
     rev = edges.select("src", "dst").distinct()
-    frontier = _settle(targets.join(nodes, "node", "left_semi").distinct()
+    frontier = settle(targets.join(nodes, "node", "left_semi").distinct()
                        .withColumn("hops", F.lit(0)))
     visited = frontier
     rounds = 0
@@ -86,8 +73,8 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, targets: DataFrame,
                 .select(F.col("src").alias("node"), (F.col("hops") + 1).alias("hops"))
                 .distinct()
                 .join(visited.select("node"), "node", "left_anti"))
-        frontier = _settle(step)
-        visited = _settle(visited.unionByName(frontier))
+        frontier = settle(step)
+        visited = settle(visited.unionByName(frontier))
     return (nodes.join(visited, "node", "left")
             .select("node", F.col("hops").isNotNull().alias("reachable"),
                     F.col("hops").cast("int").alias("hops")))
@@ -106,7 +93,7 @@ def links_within(edges: DataFrame, doublings: int) -> DataFrame:
                              F.col("hops").alias("more"))
         longer = near.join(onward, "dst").select(
             "src", F.col("end").alias("dst"), (F.col("hops") + F.col("more")).alias("hops"))
-        near = _settle(near.unionByName(longer).where(F.col("src") != F.col("dst"))
+        near = settle(near.unionByName(longer).where(F.col("src") != F.col("dst"))
                        .groupBy("src", "dst").agg(F.min("hops").alias("hops")))
     return near
 
@@ -120,7 +107,7 @@ def shortest_hops_by_strides(nodes: DataFrame, edges: DataFrame, targets: DataFr
     these are known links, so distances settle stride by stride.
     """
     near = links_within(edges, doublings)
-    best = _settle(targets.join(nodes, "node", "left_semi").distinct()
+    best = settle(targets.join(nodes, "node", "left_semi").distinct()
                    .select("node", F.lit(0).alias("hops"), F.lit(True).alias("new")))
     rounds = 0
     while best.where("new").count() > 0:
@@ -132,7 +119,7 @@ def shortest_hops_by_strides(nodes: DataFrame, edges: DataFrame, targets: DataFr
                   .agg(F.min(F.col("hops") + F.col("rest")).alias("offer")))
         closer = F.col("offer").isNotNull() & (F.col("hops").isNull()
                                                | (F.col("offer") < F.col("hops")))
-        best = _settle(best.drop("new").join(offers, "node", "full").select(
+        best = settle(best.drop("new").join(offers, "node", "full").select(
             "node", F.least("hops", "offer").alias("hops"), closer.alias("new")))
     return (nodes.join(best, "node", "left")
             .select("node", F.col("hops").isNotNull().alias("reachable"), "hops"))
@@ -165,7 +152,7 @@ def routes(next_hop: DataFrame, starts: DataFrame,
     """
     step = F.array(F.struct("src", "dst")).alias("steps")
     onward = next_hop.select(F.col("src").alias("dst"), F.lit(True).alias("open"))
-    pieces = _settle(next_hop.join(onward, "dst", "left").select(
+    pieces = settle(next_hop.join(onward, "dst", "left").select(
         F.col("src").alias("node"), F.col("dst").alias("end"), step,
         F.coalesce("open", F.lit(False)).alias("open")))
     doublings = 0
@@ -178,7 +165,7 @@ def routes(next_hop: DataFrame, starts: DataFrame,
         longer = pieces.where("open").join(rest, "end").select(
             "node", F.col("last").alias("end"), F.concat("steps", "more").alias("steps"),
             F.col("goes_on").alias("open"))
-        pieces = _settle(pieces.where("not open").unionByName(longer))
+        pieces = settle(pieces.where("not open").unionByName(longer))
     return (starts.select("node").join(pieces, "node")
             .select(F.col("node").alias("start"), F.posexplode("steps").alias("at", "step_taken"))
             .select("start", (F.col("at") + 1).alias("step"), "step_taken.src", "step_taken.dst"))
@@ -197,12 +184,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     shortcutting make long chains settle in about logarithmically many
     rounds instead of one round per hop.
     """
-    both = _settle(edges.select("src", "dst")
+    both = settle(edges.select("src", "dst")
                    .unionByName(edges.select(F.col("dst").alias("src"),
                                              F.col("src").alias("dst")))
                    .where(F.col("src") != F.col("dst"))
                    .distinct())
-    parents = _settle(nodes.select("node", F.col("node").alias("parent")))
+    parents = settle(nodes.select("node", F.col("node").alias("parent")))
     rounds = 0
     while True:
         rounds += 1
@@ -222,7 +209,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         jumped = (hooked.join(grand, F.col("parent") == F.col("at"), "left")
                   .select("node", "before",
                           F.least("parent", F.coalesce("up", "parent")).alias("parent")))
-        updated = _settle(jumped.select("node", "parent",
+        updated = settle(jumped.select("node", "parent",
                                         (F.col("parent") < F.col("before")).alias("changed")))
         parents = updated.drop("changed")
         if updated.where(F.col("changed")).count() == 0:
@@ -245,7 +232,7 @@ def flatten_hierarchy(units: DataFrame, max_rounds: int = 64) -> DataFrame:
     present = units.select(F.col("unit").alias("parent"), F.lit(True).alias("parent_exists"))
     info = units.join(present, "parent", "left")
     stops = F.col("parent").isNull() | F.col("parent_exists").isNull()
-    state = _settle(info.select(
+    state = settle(info.select(
         "unit",
         F.when(stops, F.col("unit")).otherwise(F.col("parent")).alias("anc"),
         F.when(stops, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
@@ -261,7 +248,7 @@ def flatten_hierarchy(units: DataFrame, max_rounds: int = 64) -> DataFrame:
                          F.col("broken").alias("a_broken"))
         joined = state.join(a, state.anc == a.a_unit, "left")
         moving = ~F.col("done")
-        state = _settle(joined.select(
+        state = settle(joined.select(
             "unit",
             F.when(moving, F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
             F.when(moving, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist"))

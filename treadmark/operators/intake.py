@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treadmark.functions.columns import repaired_zip5
+
 MICROS_PER_DAY = 86_400_000_000
 ON_TIME_DAYS = 8
 
@@ -28,6 +30,32 @@ def classify(txn: DataFrame) -> DataFrame:
     return txn.distinct().withColumn("reason", reject_reason())
 
 
+def with_repaired_zips(rows: DataFrame, known_zips: DataFrame) -> DataFrame:
+    """``rows`` with the ``zip_code`` that their ``customer_zipcode`` stands for
+    and its ``status``.
+
+    A code counts only if ``known_zips`` has it. ``status`` is ``valid`` where it
+    equals the stored text and ``repaired`` where it differs; without one it is
+    ``missing`` for NULL and blank texts and ``unknown`` for others.
+    """
+    stored = F.col("customer_zipcode")
+    known = known_zips.select(F.col("zip_code").alias("known")).distinct()
+    found = F.col("known")
+    return (rows.join(known, repaired_zip5(stored) == found, "left")
+            .withColumn("status", F.when(F.coalesce(F.trim(stored), F.lit("")) == "", "missing")
+                        .when(found.isNull(), "unknown").when(found == stored, "valid")
+                        .otherwise("repaired"))
+            .withColumnRenamed("known", "zip_code"))
+
+
+def zip_repairs(txn: DataFrame, known_zips: DataFrame) -> DataFrame:
+    """Each distinct ``customer_zipcode`` with its repair, lines and units."""
+    per_zip = txn.groupBy("customer_zipcode").agg(F.count(F.lit(1)).alias("sales_lines"),
+                                                  F.sum("units_sold").alias("units_sold"))
+    return with_repaired_zips(per_zip, known_zips).select(
+        "customer_zipcode", "zip_code", "status", "sales_lines", "units_sold")
+
+
 def sale_month(date: str = "date") -> Column:
     return F.date_format(F.col(date), "yyyy-MM")
 

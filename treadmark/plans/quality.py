@@ -19,6 +19,8 @@ from treadmark.sources.tables import Tables
 
 ACCEPTED_TABLE = "sales_lines"
 REJECTED_TABLE = "sales_line_rejects"
+LOCATED_TABLE = "located_sales_lines"
+UNLOCATED_TABLE = "unlocated_sales_lines"
 REJECT_SCHEMA = schemas.StructType([
     schemas.StructField("txn_id", schemas.LongType()),
     schemas.StructField("client_id", schemas.LongType()),
@@ -47,8 +49,33 @@ def run_intake(tables: Tables) -> tuple[str, str]:
     return accepted_path, rejected_path
 
 
+def repair_customer_zips(tables: Tables) -> tuple[str, str]:
+    """Publish the sales lines with a known customer ZIP, written in five digits,
+    and the others with the reason; return their paths.
+
+    Both tables are replaced whole and keep every delivered line between them.
+    Repairing the first table again changes nothing.
+    """
+    lines = intake.with_repaired_zips(tables.txn_lines, tables.zip_radius)
+    located_path = tables.output_path(LOCATED_TABLE)
+    unlocated_path = tables.output_path(UNLOCATED_TABLE)
+    located = lines.where(F.col("zip_code").isNotNull()).withColumn(
+        "customer_zipcode", F.col("zip_code"))
+    replace_table(located.select(*TXN_COLUMNS), located_path)
+    replace_table(lines.where(F.col("zip_code").isNull()).select(*TXN_COLUMNS, "status"),
+                  unlocated_path)
+    return located_path, unlocated_path
+
+
 # Queries: (spark, root) -> DataFrame.
 
+def customer_zip_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair customer ZIPs on all sales lines and report each distinct repair."""
+    tables = Tables(spark, root)
+    repair_customer_zips(tables)
+    return intake.zip_repairs(tables.txn_lines, tables.zip_radius)
+
+
 def transaction_intake(spark: SparkSession, root: str) -> DataFrame:
     """Run intake and return the accepted, distinct sales lines."""
     accepted_path, _ = run_intake(Tables(spark, root))
@@ -204,3 +231,19 @@ SELECT client_id, org_unit_id, ipm_id, COUNT(*) AS row_count, MIN(qoh) AS min_qo
        MAX(qoh) AS max_qoh
 FROM inventory GROUP BY client_id, org_unit_id, ipm_id HAVING COUNT(*) >= 2
 """
+
+CUSTOMER_ZIP_REPAIR_SQL = """
+WITH t AS (
+    SELECT customer_zipcode, trim(customer_zipcode, ' ') AS z, COUNT(*) AS sales_lines,
+           SUM(units_sold) AS units_sold
+    FROM txn_lines GROUP BY customer_zipcode),
+  r AS (SELECT *, CASE WHEN regexp_full_match(z, '[0-9]{5}(-[0-9]{4})?') THEN z[1:5]
+                       WHEN regexp_full_match(z, '[0-9]{1,4}') THEN lpad(z, 5, '0') END AS wanted
+        FROM t),
+  k AS (SELECT DISTINCT zip_code FROM zip_radius)
+SELECT r.customer_zipcode, k.zip_code,
+       CASE WHEN z IS NULL OR z = '' THEN 'missing' WHEN k.zip_code IS NULL THEN 'unknown'
+            WHEN k.zip_code = r.customer_zipcode THEN 'valid' ELSE 'repaired' END AS status,
+       sales_lines, units_sold
+FROM r LEFT JOIN k ON k.zip_code = r.wanted
+"""

@@ -10,8 +10,9 @@ session leaves them unset, as the tests do.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TABLE_ROOT_KEY = "treadmark.table.root"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -67,3 +68,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location of one named streaming query."""
     return posixpath.join(checkpoint_dir(spark), "streams", name)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write one round's result under the shared checkpoint folder and read
+    it back, so the next round plans against files, not against every
+    earlier round."""
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "rounds", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
