@@ -1,6 +1,7 @@
 """Streaming jobs: final tables against reference SQL, in one batch and in
 several, and unchanged by a restart."""
 
+import datetime
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import duckdb
 import pytest
 
 from treadmark.plans.market import STORE_ZIP_SHARE_SQL
+from treadmark.sources import sinks
 from treadmark.sources.sinks import read_published
 from treadmark.sources.tables import Tables
 from treadmark.streaming import jobs
@@ -62,7 +64,7 @@ def test_multi_batch_ingest_and_daily_units(spark, odd_dir, split_feed):
     assert_same(read_published(spark, path, jobs.schemas.TXN_LINES).select(*jobs.TXN_COLUMNS),
                 con, jobs.INCREMENTAL_TRANSACTION_INGEST_SQL)
     daily_path, _ = jobs.daily_units(isolated, sales_stream(spark, split_feed))
-    daily = spark.read.schema(jobs.DAILY_SCHEMA).parquet(daily_path)
+    daily = read_published(spark, daily_path, jobs.DAILY_SCHEMA)
     assert_same(daily.select("org_unit_id", "date", "units_sold", "lines"), con,
                 jobs.STREAMING_DAILY_STORE_UNITS_SQL)
     totals = jobs.upsert_totals(isolated, sales_stream(spark, split_feed))
@@ -95,3 +97,68 @@ def test_a_feed_folder_reads_like_a_feed_file(spark, sf001, tmp_path):
     assert back.count() == lines.select("txn_id").distinct().count()
     with pytest.raises(FileNotFoundError):
         jobs.ingest_lines(Tables(spark, str(tmp_path / "missing")))
+
+
+def _line(txn_id, store, day, units, loaded):
+    return (txn_id, 1, store, 7, "0000001", "98101", datetime.date(2026, 9, day), units, 10.0, 5.0,
+            datetime.datetime(2026, 9, loaded))
+
+
+def _feed(spark, folder, *files):
+    for i, lines in enumerate(files):
+        path = os.path.join(folder, f"txn_lines_{i}.parquet")
+        if not os.path.exists(path):
+            frame = spark.createDataFrame(lines, jobs.schemas.TXN_LINES).toPandas()
+            frame.to_parquet(path, coerce_timestamps="us")
+
+
+@pytest.mark.parametrize("job,stopped", [("upsert_totals", "replace_table"),
+                                         ("daily_units", "replace_partitions")])
+def test_a_stop_between_two_writes_leaves_nothing_stale(spark, tmp_path, monkeypatch, job, stopped):
+    # Line 1 moves to another store and day; line 2 of the first day stays.
+    folder = str(tmp_path)
+    first = [_line(1, 100, 3, 4.0, 3), _line(2, 100, 3, 1.0, 3)]
+    # The daily job keeps first arrivals, so there the moved line is the earlier one.
+    moved = [_line(1, 200, 4, 4.0, 5 if job == "upsert_totals" else 2)]
+    _feed(spark, folder, first)
+    tables = Tables(spark, folder)
+    run = getattr(jobs, job)
+    run(tables, sales_stream(spark, folder))
+    _feed(spark, folder, first, moved)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, stopped, stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run(tables, sales_stream(spark, folder))
+    result = run(tables, sales_stream(spark, folder))
+    if job == "upsert_totals":
+        rows = read_published(spark, result, jobs.TOTALS_SCHEMA)
+        assert {(r.org_unit_id, r.units_sold, r.line_count) for r in rows.collect()} == {
+            (100, 1.0, 1), (200, 4.0, 1)}
+    else:
+        rows = read_published(spark, result[0], jobs.DAILY_SCHEMA)
+        assert {(r.org_unit_id, r.date.day, r.units_sold, r.lines) for r in rows.collect()} == {
+            (100, 3, 1.0, 1), (200, 4, 4.0, 1)}
+
+
+def test_partitions_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    schema = jobs.DAILY_SCHEMA
+    day = datetime.date
+    before = spark.createDataFrame([(1, 1.0, 1, day(2026, 9, 1)), (1, 2.0, 1, day(2026, 9, 2)),
+                                    (1, 3.0, 1, None)], schema)
+    sinks.replace_partitions(before, path, "date", [])
+    after = spark.createDataFrame([(1, 5.0, 1, day(2026, 9, 1))], schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sinks.replace_partitions(after, path, "date", [day(2026, 9, 1), None])
+    units = lambda: sorted(r.units_sold for r in read_published(spark, path, schema).collect())
+    assert units() == [1.0, 2.0, 3.0]
+    sinks.replace_partitions(after, path, "date", [day(2026, 9, 1), None])
+    assert units() == [2.0, 5.0]
+    sinks.replace_partitions(after.limit(0), path, "date", [day(2026, 9, 1), day(2026, 9, 2)])
+    assert units() == []

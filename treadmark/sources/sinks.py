@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 
 VERSION = "version-"
+#: Where a table whose partitions are replaced together lists the current ones.
+PARTITIONS = "_partitions"
 
 
 def _list(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
@@ -35,6 +37,8 @@ def _list(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 def current_versions(spark: SparkSession, path: str) -> list[str]:
     """The newest committed version of the table, or of each partition."""
     names = [name for name, is_folder in _list(spark, path) if is_folder]
+    if PARTITIONS in names:
+        return [posixpath.join(path, name) for name in _listed_partitions(spark, path).values()]
     versions = sorted((n for n in names if n.startswith(VERSION)), reverse=True)
     for name in versions:
         if ("_SUCCESS", False) in _list(spark, posixpath.join(path, name)):
@@ -43,6 +47,13 @@ def current_versions(spark: SparkSession, path: str) -> list[str]:
             for found in current_versions(spark, posixpath.join(path, name))]
 
 
+def _listed_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The current folder of each partition that the table's list names."""
+    listed = current_versions(spark, posixpath.join(path, PARTITIONS))
+    rows = spark.read.schema("folder string").parquet(*listed).collect() if listed else []
+    return {folder.split("/")[0]: folder for folder, in rows}
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a version of this table or partition has been committed."""
     return bool(current_versions(spark, path))
@@ -55,8 +66,11 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     versions = current_versions(spark, path)
     reader = spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(*versions) if versions \
-        else reader.parquet(path)
+    if versions:
+        return reader.option("basePath", path).parquet(*versions).drop("version")
+    if (PARTITIONS, True) in _list(spark, path):
+        return spark.createDataFrame([], schema)
+    return reader.parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -95,6 +109,30 @@ def replace_partition(df: DataFrame, path: str, values: dict[str, object]) -> No
     replace_table(df.drop(*values.keys()), _partition_dir(path, values))
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, touched: list) -> None:
+    """Replace the ``touched`` partitions of a table by ``rows``, all at once.
+
+    The rows are written beside the current ones, and readers see them when the
+    table's list of partitions has its next version: a stop before that leaves
+    the table as it was. A touched partition without rows goes from the list, which
+    has one line for each value of ``column``, a date.
+    """
+    spark = rows.sparkSession
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (rows.withColumn("version", F.lit(run)).write.mode("append")
+     .partitionBy(column, "version").parquet(path))
+
+    def name(value: date | None) -> str:
+        return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"
+
+    gone = {name(value) for value in touched}
+    listed = {k: v for k, v in _listed_partitions(spark, path).items() if k not in gone}
+    for value, in rows.select(column).distinct().collect():
+        listed[name(value)] = f"{name(value)}/version={run}"
+    folders = spark.createDataFrame([(v,) for v in listed.values()], "folder string")
+    replace_table(folders.coalesce(1), posixpath.join(path, PARTITIONS))
+
+
 def replace_snapshot_slice(df: DataFrame, path: str, schema: StructType,
                            snapshot_date: date, horizon: int,
                            client_filter: Column | None = None) -> None:

@@ -3,6 +3,7 @@ daily store units."""
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from treadmark import schemas
 from treadmark.defaults import DEFAULT_AS_OF
 from treadmark.operators import demand, intake
-from treadmark.sources.sinks import read_published, replace_table
-from treadmark.sources.tables import Tables
-from treadmark.streaming.merge import (
-    _null_safe_join, merge_into, overwrite_partitions, read_or_empty,
+from treadmark.sources.sinks import (
+    read_or_empty, read_published, replace_partitions, replace_table,
 )
+from treadmark.sources.tables import Tables
+from treadmark.streaming.merge import _null_safe_join, merge_into
 from treadmark.streaming.source import checkpoint_for, run_available, sales_stream
 
 TXN_KEY = ["txn_id"]
@@ -57,6 +58,11 @@ DAILY_SCHEMA = schemas.StructType([
 ])
 
 
+def _record(tables: Tables, job: str, batch_id: int) -> str:
+    """Where a job keeps what one batch changed, beside the job's progress."""
+    return posixpath.join(checkpoint_for(tables, job), "changes", f"batch-{batch_id}")
+
+
 def ingest_lines(tables: Tables, stream: DataFrame | None = None,
                  redeliveries_keep_date: bool = False) -> str:
     """Merge the stream into the sales table, one row per ``txn_id``.
@@ -89,8 +95,9 @@ def upsert_totals(tables: Tables, stream: DataFrame | None = None,
     """Keep per store-product totals of the deduplicated lines up to date.
 
     Each batch merges its lines, then recomputes the totals of only the keys
-    whose lines changed and swaps them into the totals table. See
-    :func:`ingest_lines` for ``redeliveries_keep_date``.
+    whose lines changed and swaps them into the totals table. The changes are on
+    record, so a batch stopped between the two and replayed also refreshes keys
+    that lost a line. See :func:`ingest_lines` for ``redeliveries_keep_date``.
     """
     spark = tables.spark
     lines_path = tables.output_path(TOTALS_LINES_TABLE)
@@ -98,7 +105,8 @@ def upsert_totals(tables: Tables, stream: DataFrame | None = None,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = merge_into(batch, lines_path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max",
-                             same_partition=redeliveries_keep_date)
+                             same_partition=redeliveries_keep_date,
+                             record=_record(tables, "store_product_sales_upsert", batch_id))
         keys = changed.select(*PRODUCT_KEY).distinct()
         lines = read_or_empty(spark, lines_path, schemas.TXN_LINES)
         fresh = product_totals(_null_safe_join(lines, keys, PRODUCT_KEY, "left_semi"))
@@ -149,7 +157,8 @@ def daily_units(tables: Tables, stream: DataFrame | None = None,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = merge_into(batch, firsts_path, schemas.TXN_LINES, TXN_KEY,
-                             LATEST_ORDER, "min", same_partition=redeliveries_keep_date)
+                             LATEST_ORDER, "min", same_partition=redeliveries_keep_date,
+                             record=_record(tables, "streaming_daily_store_units", batch_id))
         # The dates one batch touched: a short list, so the reread of first
         # arrivals is pruned to those partitions.
         days = [row[0] for row in
@@ -160,10 +169,8 @@ def daily_units(tables: Tables, stream: DataFrame | None = None,
         counts = (on_time.groupBy("org_unit_id", "date")
                   .agg(F.sum("units_sold").alias("units_sold"),
                        F.count(F.lit(1)).alias("lines")))
-        overwrite_partitions(counts.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path,
-                             DAILY_SCHEMA, "date", days)
-        overwrite_partitions(firsts.where(intake.is_late()), late_path, schemas.TXN_LINES,
-                             "date", days)
+        replace_partitions(counts.select(*DAILY_SCHEMA.names), daily_path, "date", days)
+        replace_partitions(firsts.where(intake.is_late()), late_path, "date", days)
 
     source = stream if stream is not None else sales_stream(spark, tables.root)
     run_available(source.writeStream.foreachBatch(merge),

@@ -3,10 +3,14 @@
 Without a transactional table format, a merge rewrites the partitions it
 touches: rows of the batch are reduced to one winner per key, matched
 against the table's current rows for the same keys, and every partition
-holding an old or a new version is rewritten with the winners in place.
-The winner is the greatest (or least) row by a fixed column order, so
-replaying a batch gives the same table. Staged rows are checkpointed before
-the overwrite, so the write never reads the files it replaces.
+holding an old or a new version is written anew with the winners in place.
+All new partitions take effect together, so a stop at any point leaves the
+table before or after the batch. The winner is the greatest (or least) row by
+a fixed column order, so replaying a batch gives the same table.
+
+What a batch changed is written down before the table changes. A replayed
+batch finds its own rows in place and could no longer tell which rows they
+replaced; it reads the record instead.
 """
 
 from __future__ import annotations
@@ -18,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from treadmark.session import checkpoint_dir
-from treadmark.sources.sinks import read_or_empty
+from treadmark.sources.sinks import (
+    is_published, read_or_empty, read_published, replace_partitions, replace_table,
+)
 
 
 def pick_one(df: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -49,31 +55,16 @@ def _one_of(column: Column, values: list) -> Column:
     return test | column.isNull() if len(present) < len(values) else test
 
 
-def overwrite_partitions(rows: DataFrame, path: str, schema: StructType, partition_col: str,
-                         touched: list) -> None:
-    """Replace the ``touched`` partitions of a table by ``rows``.
-
-    A partition without rows gets no files from a dynamic overwrite, so it is
-    cleared explicitly. ``touched`` holds at most the dates of one batch.
-    """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
-    filled = {row[0] for row in rows.select(partition_col).distinct().collect()}
-    data = StructType([f for f in schema.fields if f.name != partition_col])
-    for value in set(touched) - filled:
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
-        rows.sparkSession.createDataFrame([], data).write.mode("overwrite").parquet(
-            f"{path}/{partition_col}={folder}")
-
-
 def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[str],
                order: Sequence[str], keep: str = "max",
-               partition_col: str = "date", same_partition: bool = False) -> DataFrame:
+               partition_col: str = "date", same_partition: bool = False,
+               record: str | None = None) -> DataFrame:
     """Merge ``batch`` into the table at ``path``; return the changed rows.
 
-    The result holds each replaced old version and each new winner, with a
-    ``version`` column of ``'old'`` or ``'new'``; callers use it to refresh
-    what they derive from the table.
+    The result holds each replaced old version and each new winner, with
+    ``state`` ``'old'`` or ``'new'``; callers use it to refresh what they derive
+    from the table. ``record`` names a folder of this batch's own, where the
+    changes are kept; without it, a replayed batch reports its winners alone.
 
     Earlier versions of a key may sit in any partition, so by default their
     lookup reads the key and partition columns of the whole table. A feed
@@ -101,13 +92,18 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     existing = table.where(_one_of(F.col(partition_col), values))
     old = existing.join(incoming.select(*key), list(key), "left_semi")
     winners = pick_one(old.unionByName(incoming), key, order, keep)
-    changed = (old.withColumn("version", F.lit("old"))
-               .unionByName(winners.withColumn("version", F.lit("new")))
-               .checkpoint(eager=True))
-    touched = changed.select(partition_col).distinct()
+    changed = old.withColumn("state", F.lit("old")).unionByName(
+        winners.withColumn("state", F.lit("new")))
+    now = changed.checkpoint(eager=True)
+    changed = now
+    if record is not None:
+        if not is_published(spark, record):
+            replace_table(now, record)
+        changed = read_published(spark, record, StructType([*schema.fields]).add("state", "string"))
+    touched = now.select(partition_col).distinct()
     kept = _null_safe_join(existing, touched, [partition_col], "left_semi") \
         .join(incoming.select(*key), list(key), "left_anti")
-    rewritten = kept.unionByName(winners).checkpoint(eager=True)
-    overwrite_partitions(rewritten, path, schema, partition_col,
-                         [row[0] for row in touched.collect()])
+    rewritten = kept.unionByName(now.where("state = 'new'").drop("state"))
+    replace_partitions(rewritten.checkpoint(eager=True), path, partition_col,
+                       [row[0] for row in touched.collect()])
     return changed
