@@ -8,15 +8,16 @@ the group's units; where one row reaches 20% of a group of five or more,
 such rows are capped at 20% and every other row gets an equal share, once.
 Groups sold by fewer than five distinct stores are suppressed.
 
-All lookbacks, and all run dates of a backfill, are computed by one plan:
-each sales row is tagged with every (run date, lookback) it falls in, so
-the transaction table is scanned once.
+All lookbacks, and all run dates of a backfill, are computed by one plan.
+Their bounds cut the calendar into bands; sales are summed once per band, and
+each lookback adds up the bands that it spans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,45 @@ def tag_periods(txn: DataFrame, as_ofs: Sequence[date], lookbacks: Sequence[int]
             .drop("period"))
 
 
+def band_totals(txn: DataFrame, as_ofs: Sequence[date], lookbacks: Sequence[int],
+                bounded: bool = False) -> DataFrame:
+    """Sales of each customer ZIP, store and product summed per (``as_of``,
+    ``month_period``), with the bounds of :func:`tag_periods`.
+
+    Between two neighbouring bounds all lines belong to the same lookbacks, so
+    lines are summed within these bands first. Only the sums are repeated for
+    every lookback that holds their band.
+    """
+    def last_day_before(as_of: date) -> date:
+        return as_of - timedelta(days=1)
+
+    starts = {shift_months(a, -m) for a in as_ofs for m in lookbacks}
+    bounds = sorted(starts | ({last_day_before(a) for a in as_ofs} if bounded else set()))
+    rows = txn.where(F.col("date") > F.lit(bounds[0]))
+    if bounded:
+        rows = rows.where(F.col("date") < F.lit(max(as_ofs)))
+    # Band k holds the days after bound k, up to the next one.
+    band = reduce(lambda found, k: found.when(F.col("date") > F.lit(bounds[k]), k),
+                  reversed(range(len(bounds) - 1)),
+                  F.when(F.col("date") > F.lit(bounds[-1]), len(bounds) - 1))
+    sums = (rows.withColumn("band", band)
+            .groupBy("band", "customer_zipcode", "org_unit_id", "ipm_id")
+            .agg(F.sum("units_sold").alias("units_sold"), F.sum("ext_retail").alias("ext_retail"),
+                 F.sum("ext_cost").alias("ext_cost"), F.count("date").alias("observations")))
+    periods = [F.struct(F.lit(a).alias("as_of"), F.lit(m).cast("long").alias("month_period"),
+                        F.lit(bounds.index(shift_months(a, -m))).alias("first"),
+                        F.lit(bounds.index(last_day_before(a)) if bounded else len(bounds))
+                        .alias("end"))
+               for a in as_ofs for m in lookbacks]
+    spans = F.filter(F.array(*periods), lambda p: (p["first"] <= F.col("band"))
+                     & (F.col("band") < p["end"]))
+    return (sums.withColumn("period", F.explode(spans))
+            .groupBy("period.as_of", "period.month_period", "customer_zipcode", "org_unit_id",
+                     "ipm_id")
+            .agg(*[F.sum(c).alias(c) for c in ("units_sold", "ext_retail", "ext_cost",
+                                               "observations")]))
+
+
 def price_sales(txn: DataFrame) -> DataFrame:
     """Sales lines from vendors that count for prices."""
     return exclude_vendors(txn, [EXCLUDED_PRICE_VENDOR])
@@ -83,13 +123,18 @@ def enrich_products(sales: DataFrame, products: DataFrame, tire_types: DataFrame
 
 def weighted_unit_price(enriched: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Units, revenue, cost, unit price and unit margin per customer ZIP,
-    store and product; ratios are NULL when units are 0 or NULL."""
+    store and product; ratios are NULL when units are 0 or NULL.
+
+    Rows that are sums of lines say how many dated ones in ``observations``.
+    """
+    summed = "observations" in enriched.columns
     units = F.col("total_units_sold")
     return (enriched.groupBy(*extra_keys, *PRICE_KEYS)
             .agg(F.sum("units_sold").alias("total_units_sold"),
                  F.sum("ext_retail").alias("total_retail"),
                  F.sum("ext_cost").alias("total_unit_cost"),
-                 F.count("date").alias("count_observations"))
+                 (F.sum("observations") if summed else F.count("date"))
+                 .alias("count_observations"))
             .withColumns({
                 "unit_retail": F.try_divide(F.col("total_retail"), units),
                 "unit_margin": F.try_divide(F.col("total_retail") - F.col("total_unit_cost"),
@@ -208,7 +253,7 @@ def area_price_index(txn: DataFrame, products: DataFrame, tire_types: DataFrame,
                      lookbacks: Sequence[int], bounded: bool = False) -> DataFrame:
     """The index for every run date in ``as_ofs`` and every lookback, keyed
     by ``as_of`` and ``month_period``."""
-    periods = tag_periods(price_sales(txn), as_ofs, lookbacks, bounded)
+    periods = band_totals(price_sales(txn), as_ofs, lookbacks, bounded)
     prices = weighted_unit_price(enrich_products(periods, products, tire_types),
                                  ["as_of", "month_period"])
     neighbours = explode_radius(radius_rows(zip_radius, as_ofs, bounded))
