@@ -382,6 +382,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH,
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more
-    that occur more than once in the corpus."""
+    that occur more than once in the corpus.
+
+    ``kept_text`` shows the remaining bytes as text; where a cut falls inside a
+    character, a replacement sign stands for its rest."""
     return without_repeats(read_corpus(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
