@@ -146,16 +146,23 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame,
         fingerprint(F.col("own")).alias("print")), "benchmark-windows")
 
     numbers = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("number")
-    masks = [str(m) for m in range(1 << BLOCK_BITS) if m.bit_count() <= RADIUS // BLOCKS]
-    flips = F.explode(F.split(F.lit(",".join(masks)), ",").cast("array<long>")).alias("flip")
+
+    def flipped(block: Column, bits: int) -> Column:
+        """The block with every choice of at most ``bits`` of its bits turned."""
+        masks = ",".join(str(m) for m in range(1 << BLOCK_BITS) if m.bit_count() <= bits)
+        return F.transform(F.split(F.lit(masks), ",").cast("array<long>"),
+                           lambda mask: block.bitwiseXOR(mask))
+
+    # One of the blocks differs in at most a quarter of the radius. The windows
+    # turn one of these bits, so the items need not list all choices of the rest.
     near = (items.select("item_id", "item_print", numbers)
-            .select("item_id", "item_print", "number", flips)
             .select("item_id", "item_print", "number",
-                    _block(F.col("item_print"), F.col("number")).bitwiseXOR(F.col("flip"))
-                    .alias("block")))
+                    F.explode(flipped(_block(F.col("item_print"), F.col("number")),
+                                      RADIUS // BLOCKS - 1)).alias("block")))
     prints = printed.select("print").distinct()
     blocks = (prints.select("print", numbers)
-              .withColumn("block", _block(F.col("print"), F.col("number"))))
+              .select("print", "number",
+                      F.explode(flipped(_block(F.col("print"), F.col("number")), 1)).alias("block")))
     close = (blocks.join(near, ["number", "block"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
              .select("print", "item_id", "item_print").distinct())
