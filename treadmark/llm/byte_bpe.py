@@ -33,11 +33,11 @@ from treadmark.llm.common import read_corpus
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 #: Code points that are cut in one go.
-BATCH_CHARS = 250_000
+BATCH_CHARS = 120_000
 #: Texts that are held as Python strings and token ids at a time.
-SLICE_ROWS = 256
+SLICE_ROWS = 64
 
 # Classes of code points, and further symbols that depend on what follows: an
 # apostrophe before a contraction of one or two letters, white space that more
