@@ -16,6 +16,7 @@ from treadmark.plans import placement as p
 CASES = [
     ("stock_transfers", p.stock_transfers, p.STOCK_TRANSFERS_SQL),
     ("store_market_overlap", p.store_market_overlap, p.STORE_MARKET_OVERLAP_SQL),
+    ("replenishment_orders", p.replenishment_orders, p.REPLENISHMENT_ORDERS_SQL),
     ("assortment_proposal", p.assortment_proposal, p.ASSORTMENT_PROPOSAL_SQL),
 ]
 

@@ -23,6 +23,7 @@ CASES = [
      pi.AREA_PRICE_INDEX_CHANGES_SQL),
     ("radius_store_counts", pi.radius_store_counts, pi.RADIUS_STORE_COUNTS_SQL),
     ("store_vs_area_price", pi.store_vs_area_price, pi.STORE_VS_AREA_PRICE_SQL),
+    ("price_suggestions", pi.price_suggestions, pi.PRICE_SUGGESTIONS_SQL),
     ("unknown_product_sales", pi.unknown_product_sales, pi.UNKNOWN_PRODUCT_SALES_SQL),
 ]
 

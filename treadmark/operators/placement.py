@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from treadmark.defaults import SET_SIZE
 from treadmark.session import settle
 
 STORE = ["client_id", "org_unit_id"]
@@ -95,6 +96,25 @@ def match_supply(offers: DataFrame, needs: DataFrame, keys: list[str]) -> DataFr
             .drop("all_offered", "all_needed"))
 
 
+def order_shortfalls(sold: DataFrame, stock: DataFrame, moved: DataFrame, costs: DataFrame,
+                     keys: list[str], set_size: int = SET_SIZE) -> DataFrame:
+    """Orders for what stock and transfers leave short of the units sold.
+
+    Each table has ``keys`` once: ``sold_units``, ``stock_units``, the net
+    ``transfer_units`` and the unit ``cost``. Orders are rounded up to whole sets.
+    """
+    none = F.lit(0).cast("long")
+    needs = (sold.join(stock, keys, "left").join(moved, keys, "left")
+             .select(*keys, "sold_units", F.coalesce("stock_units", none).alias("stock_units"),
+                     F.coalesce("transfer_units", none).alias("transfer_units"))
+             .withColumn("short_units", F.expr("sold_units - stock_units - transfer_units"))
+             .where("short_units > 0"))
+    sets = F.ceil(F.col("short_units") / set_size)
+    return (needs.withColumn("order_units", (sets * set_size).cast("long"))
+            .join(costs, keys, "left")
+            .withColumn("order_cost", F.col("order_units") * F.col("cost")).drop("cost"))
+
+
 def market_overlap(shares: DataFrame, zip_stores: int = ZIP_STORES) -> DataFrame:
     """Pairs of a client's stores with common customer ZIPs, by overlapping share.
 

@@ -260,3 +260,23 @@ def area_price_index(txn: DataFrame, products: DataFrame, tire_types: DataFrame,
     spread = radius_join(prices, neighbours)
     keys = ["as_of", "month_period", *GROUP_KEYS]
     return min_store_rollup(capped_weights(spread, keys), keys)
+
+
+def nearest_area_price(products: DataFrame, shares: DataFrame, index: DataFrame) -> DataFrame:
+    """Index price of each store's product around the store's customer ZIPs.
+
+    The ZIPs count by their share of the store's units. Only the smallest distance
+    at which the index has a price is used. Prices are summed by distance before
+    the nearest is picked, so a store that sells into every ZIP needs no sort.
+    """
+    pair = ["client_id", "org_unit_id", "ipm_id"]
+    priced = index.where("unit_retail_normalized IS NOT NULL").select(
+        "zip_code", "ipm_id", "distance", F.col("unit_retail_normalized").alias("price")).join(
+        products.select("ipm_id").distinct(), "ipm_id", "left_semi")
+    weights = shares.where("units_sold_pct > 0").select(
+        "client_id", "org_unit_id", "zip_code", F.col("units_sold_pct").alias("share"))
+    sums = (weights.join(priced, "zip_code").join(products, pair, "left_semi")
+            .groupBy(*pair, "distance")
+            .agg((F.sum(F.expr("price * share")) / F.sum("share")).alias("area_retail")))
+    return (sums.groupBy(*pair).agg(F.min(F.struct("distance", "area_retail")).alias("nearest"))
+            .select(*pair, "nearest.*"))

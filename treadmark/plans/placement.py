@@ -62,6 +62,27 @@ def stock_transfers(spark: SparkSession, root: str, horizon: int = 3) -> DataFra
     return placement.match_supply(offers, needs, ["client_id", "ipm_id"])
 
 
+def replenishment_orders(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """What each active store must order to sell as much again as it just sold.
+
+    Its own stock and planned transfers are used first; orders come in whole sets.
+    """
+    tables = Tables(spark, root)
+    sold = (sc.pos_for_horizon(tables.pos_sales, horizon).where("store_units > 0")
+            .join(_active_stores(tables), placement.STORE, "left_semi")
+            .select(*sc.PAIR, F.floor("store_units").cast("long").alias("sold_units")))
+    stock = tables.inventory.groupBy(*sc.PAIR).agg(
+        F.greatest(F.floor(F.min("qoh")), F.lit(0)).cast("long").alias("stock_units"))
+    moved = stock_transfers(spark, root, horizon).select("client_id", "ipm_id", F.inline(F.array(
+        F.struct(F.col("to_org_unit_id").alias("org_unit_id"), F.col("units")),
+        F.struct(F.col("from_org_unit_id").alias("org_unit_id"),
+                 (-F.col("units")).alias("units")))))
+    moved = moved.groupBy(*sc.PAIR).agg(F.sum("units").alias("transfer_units"))
+    costs = scorecard.resolved_prices(spark, root, horizon).groupBy(*sc.PAIR).agg(
+        F.max("cost").alias("cost"))
+    return placement.order_shortfalls(sold, stock, moved, costs, sc.PAIR)
+
+
 def store_market_overlap(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
                          horizon: int = 3) -> DataFrame:
     """Pairs of a client's stores that draw on the same ZIPs, and by how much."""
@@ -136,3 +157,30 @@ SELECT o.client_id, o.ipm_id, o.org_unit_id AS from_org_unit_id, d.org_unit_id A
 FROM o JOIN d ON o.client_id = d.client_id AND o.ipm_id = d.ipm_id
              AND o.upto - o.n < d.upto AND d.upto - d.n < o.upto
 """
+
+REPLENISHMENT_ORDERS_SQL = f"""
+WITH moves AS ({STOCK_TRANSFERS_SQL}),
+  prices AS ({scorecard.RESOLVED_PRICES_SQL}),
+  needs AS (
+    SELECT client_id, org_unit_id, ipm_id, CAST(floor(store_units) AS BIGINT) AS sold_units,
+           CAST(greatest(coalesce((
+             SELECT floor(MIN(qoh)) FROM inventory i WHERE i.client_id = p.client_id
+             AND i.org_unit_id = p.org_unit_id AND i.ipm_id = p.ipm_id), 0), 0) AS BIGINT)
+             AS stock_units,
+           CAST(coalesce((SELECT SUM(units) FROM moves m WHERE m.client_id = p.client_id
+                          AND m.ipm_id = p.ipm_id AND m.to_org_unit_id = p.org_unit_id), 0)
+                - coalesce((SELECT SUM(units) FROM moves m WHERE m.client_id = p.client_id
+                            AND m.ipm_id = p.ipm_id AND m.from_org_unit_id = p.org_unit_id), 0)
+                AS BIGINT) AS transfer_units,
+           (SELECT MAX(cost) FROM prices r WHERE r.client_id = p.client_id
+            AND r.org_unit_id = p.org_unit_id AND r.ipm_id = p.ipm_id) AS cost
+    FROM pos_sales p
+    WHERE horizon = 3 AND store_units > 0
+      AND EXISTS (SELECT 1 FROM org_units o WHERE o.active AND o.client_id = p.client_id
+                  AND o.org_unit_id = p.org_unit_id)),
+  short AS (SELECT *, sold_units - stock_units - transfer_units AS short_units FROM needs)
+SELECT client_id, org_unit_id, ipm_id, sold_units, stock_units, transfer_units, short_units,
+       CAST(ceil(short_units / 4.0) * 4 AS BIGINT) AS order_units,
+       ceil(short_units / 4.0) * 4 * cost AS order_cost
+FROM short WHERE short_units > 0
+"""

@@ -103,3 +103,9 @@ STORE_SUMMARY = _schema(
     ("margin_total", D), ("margin_total_pct", D), ("markup_total_pct", D),
     ("horizon", L))
 
+SALES_BOOKS = _schema(
+    ("client_id", L), ("org_unit_id", L), ("sale_month", DT), ("book_month", DT),
+    ("units_sold", D), ("ext_retail", D), ("ext_cost", D))
+
+# How far the feed had arrived when the books were last posted.
+SALES_BOOKS_RUNS = _schema(("arrived_until", TS))
