@@ -38,6 +38,24 @@ def test_archive_reads_back_what_was_written(spark, tmp_path):
     assert bytes(got[1].record).endswith(b"\r\n\r\n" + page.encode() + b"\r\n\r\n")
 
 
+def test_rebuilt_records_tell_which_pages_share_a_payload(spark, tmp_path):
+    bodies = [None, "", "short", "x" * 99, "é" * 50, "y\r\n\r\nWARC-Type: revisit\r\n" * 9]
+    rows = [(i * 7 % 60, f"http://a.example/{i}\r\nWARC-Type: none", bodies[i % 6])
+            for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc_archive.write_archive(pages, str(tmp_path / "a"))
+    records = warc_archive.record_bytes(warc_archive.read_archive(spark, str(tmp_path / "a")))
+    expected = set()
+    for page_id, _, body in rows:
+        payload = (body or "").encode()
+        first = min(p for p, _, b in rows if (b or "") == (body or ""))
+        again = len(payload) >= 100 and page_id != first
+        expected.add((page_id, len(payload), hashlib.sha256(payload).hexdigest(),
+                      "revisit" if again else "response", first if again else None))
+    found = warc_archive.parse_records(records).collect()
+    assert len(found) == 60 and set(map(tuple, found)) == expected
+
+
 def test_near_duplicates_form_one_class(docs):
     rows = shingle_join.near_duplicates(docs).collect()
     found = sorted((r.doc_id or 0, r.class_id, r.n_links) for r in rows)

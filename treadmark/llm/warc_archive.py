@@ -111,10 +111,34 @@ def record_bytes(records: DataFrame) -> DataFrame:
         "record", F.concat(F.col("header").cast("binary"), end, block, end, end))
 
 
+def _field(name: str) -> Column:
+    """Value of one header line of ``record``; NULL without such a line."""
+    head = F.substring_index(F.col("record").cast("string"), CRLF + CRLF, 1)
+    value = F.regexp_extract(head, rf"\r\n{name}: ([^\r]*)", 1)
+    return F.when(value != "", value)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Read size, digest, type and reference back from each whole ``record``.
+
+    A revisit has no block; its size is that of the payload it shares. A record
+    whose header names another payload than it was joined with stops the read.
+    """
+    kind, digest = _field("WARC-Type"), _field("WARC-Payload-Digest")
+    refers_to = F.regexp_extract(_field("WARC-Refers-To"), "^<urn:page:(.*)>$", 1)
+    return records.select(
+        "page_id",
+        F.when(kind == "revisit", F.col("payload_bytes"))
+        .otherwise(_field("Content-Length").cast("long")).alias("payload_bytes"),
+        F.when(digest == F.concat(F.lit("sha256:"), "payload_digest"), F.col("payload_digest"))
+        .otherwise(F.raise_error(F.lit("a header names another payload"))).alias("payload_digest"),
+        kind.alias("record_type"),
+        refers_to.cast(records.schema["page_id"].dataType).alias("refers_to"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every captured page, read the archive back and report each
-    record's payload size, digest, type and the record it refers to."""
+    """Archive every captured page, rebuild each record from the archive and report
+    its payload size, digest, type and the record it refers to."""
     path = scratch_folder(spark, "web-archive")
     write_archive(read_corpus(spark, root, "pages"), path)
-    return read_archive(spark, path).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return parse_records(record_bytes(read_archive(spark, path)))
