@@ -14,8 +14,20 @@ from pyspark.sql import functions as F
 from treadmark.session import checkpoint_dir
 
 
+#: Bytes of rows that a Python worker is handed at a time, unless the session
+#: sets its own bound. Rows hold whole texts, and workers hold several copies.
+BATCH_BYTES = "4m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one corpus table, ``<root>/<name>.parquet``."""
+    """Scan one corpus table, ``<root>/<name>.parquet``.
+
+    Where the session has no bound on the bytes of an Arrow batch, this sets it to
+    ``BATCH_BYTES`` for the whole session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(posixpath.join(root.rstrip("/"), f"{name}.parquet"))
 
 
