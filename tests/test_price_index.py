@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from treadmark.operators import pricing
 from treadmark.plans import price_index as pi
 from tests.compare import assert_same, duck
 
@@ -52,3 +53,32 @@ def test_logging_a_run_again_adds_nothing(spark, tmp_path):
     with pytest.raises(AnalysisException):
         pi.log_index_run(index.withColumn("unit_retail_normalized", F.lit(date(2026, 1, 1))),
                          date(2026, 12, 1), path, [1])
+
+
+def test_price_groups_meet_in_one_partition_before_rows_are_copied(spark):
+    day = date(2026, 11, 1)
+    prices = spark.createDataFrame(
+        [(day, m, zip_code, store, "brand", "size", f"item{item}", 2.0, 10.0, 1.0)
+         for m in (1, 3) for zip_code in ("10001", "20001", "K1A") for store in range(4)
+         for item in range(9)],
+        "as_of date, month_period long, customer_zipcode string, org_unit_id long, mfg_name string,"
+        " size_code string, ipm_id string, total_units_sold double, unit_retail double,"
+        " unit_margin double")
+    # A centre in another area, one that is no number, and a neighbour that is listed twice.
+    near = pricing.explode_radius(spark.createDataFrame(
+        [(day, "10001", 5, ["10001"]), (day, "10001", 25, ["10001", "20001", "20001"]),
+         (day, "20002", 25, ["10001", "K1A"]), (day, "K1B", 5, ["K1A", "20001"])],
+        "as_of date, zip_code string, distance long, zip_array array<string>"))
+    spread = pricing.radius_join_by_area(prices.repartition(5), near, lines=1)
+    plain = pricing.radius_join(prices, near)
+    assert spread.count() == 2 * 4 * 9 * 8
+    assert plain.exceptAll(spread.select(plain.columns)).count() == 0
+    places = (spread.withColumn("place", F.spark_partition_id())
+              .groupBy("as_of", "month_period", *pricing.GROUP_KEYS)
+              .agg(F.countDistinct("place").alias("places")))
+    assert places.where("places > 1").count() == 0
+    # Weights and sums follow without another shuffle of the copied rows.
+    keys = ["as_of", "month_period", *pricing.GROUP_KEYS]
+    index = pricing.capped_weights(pricing.enough_stores(spread, keys), keys)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # listing the areas, grouping the rows
