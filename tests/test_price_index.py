@@ -82,3 +82,9 @@ def test_price_groups_meet_in_one_partition_before_rows_are_copied(spark):
     index = pricing.capped_weights(pricing.enough_stores(spread, keys), keys)
     plan = index._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # listing the areas, grouping the rows
+
+
+def test_suppression_counts_groups_where_their_rows_are_copied(spark, sf001):
+    plan = pi.area_price_suppression(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("zip_code#" in line for line in shuffles)
