@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from treadmark import schemas
 from treadmark.operators import pricing
 from treadmark.plans import price_index as pi
 from tests.compare import assert_same, duck
@@ -88,3 +89,23 @@ def test_suppression_counts_groups_where_their_rows_are_copied(spark, sf001):
     plan = pi.area_price_suppression(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("zip_code#" in line for line in shuffles)
+
+
+def test_a_stopped_backfill_keeps_each_finished_date(spark, sf001, monkeypatch):
+    done = []
+
+    def index(*args, **kwargs):
+        (day,) = args[4]
+        if len(done) == 2:
+            raise RuntimeError("stopped for the test")
+        done.append(day)
+        return spark.createDataFrame([], schemas.AREA_PRICE_INDEX)
+
+    monkeypatch.setattr(pricing, "area_price_index", index)
+    as_of = date(2025, 4, 1)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        pi.area_price_index_backfill(spark, sf001, as_of, 3)
+    first = done.copy()
+    done.clear()
+    assert pi.area_price_index_backfill(spark, sf001, as_of, 3).count() == 0
+    assert first == [date(2025, 2, 1), date(2025, 3, 1)] and done == [as_of]
