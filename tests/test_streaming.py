@@ -13,7 +13,7 @@ from treadmark.sources import sinks
 from treadmark.sources.sinks import read_published
 from treadmark.sources.tables import Tables
 from treadmark.streaming import jobs
-from treadmark.streaming.source import sales_stream
+from treadmark.streaming.source import checkpoint_for, sales_stream
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -162,3 +162,15 @@ def test_partitions_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
     assert units() == [2.0, 5.0]
     sinks.replace_partitions(after.limit(0), path, "date", [day(2026, 9, 1), day(2026, 9, 2)])
     assert units() == []
+
+
+@pytest.mark.parametrize("name,job", [
+    ("incremental_transaction_ingest", jobs.ingest_lines),
+])
+def test_a_backlog_of_files_is_merged_once(spark, odd_dir, split_feed, name, job):
+    base = Tables(spark, odd_dir)
+    tables = Tables(spark, split_feed, "backlog").with_overrides(
+        org_units=base.org_units, market_zip_codes=base.market_zip_codes)
+    job(tables)
+    done = os.listdir(os.path.join(checkpoint_for(tables, name).removeprefix("file:"), "commits"))
+    assert [batch for batch in done if batch.isdigit()] == ["0"]

@@ -115,20 +115,24 @@ def replace_partitions(rows: DataFrame, path: str, column: str, touched: list) -
     The rows are written beside the current ones, and readers see them when the
     table's list of partitions has its next version: a stop before that leaves
     the table as it was. A touched partition without rows goes from the list, which
-    has one line for each value of ``column``, a date.
+    has one line for each value of ``column``, a date. Rows of one date are gathered
+    before they are written, so that a date has few files.
     """
     spark = rows.sparkSession
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    (rows.withColumn("version", F.lit(run)).write.mode("append")
-     .partitionBy(column, "version").parquet(path))
+    (rows.hint("rebalance", F.col(column)).withColumn("version", F.lit(run))
+     .write.mode("append").partitionBy(column, "version").parquet(path))
 
     def name(value: date | None) -> str:
         return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value.isoformat()}"
 
     gone = {name(value) for value in touched}
     listed = {k: v for k, v in _listed_partitions(spark, path).items() if k not in gone}
-    for value, in rows.select(column).distinct().collect():
-        listed[name(value)] = f"{name(value)}/version={run}"
+    written = spark._jvm.org.apache.hadoop.fs.Path(path, f"{column}=*/version={run}")
+    files = written.getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in files.globStatus(written) or []:
+        partition = folder.getPath().getParent().getName()
+        listed[partition] = f"{partition}/version={run}"
     folders = spark.createDataFrame([(v,) for v in listed.values()], "folder string")
     replace_table(folders.coalesce(1), posixpath.join(path, PARTITIONS))
 

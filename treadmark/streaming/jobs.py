@@ -58,6 +58,15 @@ DAILY_SCHEMA = schemas.StructType([
 ])
 
 
+def arrived_lines(tables: Tables) -> DataFrame:
+    """The feed with all that has arrived in one batch.
+
+    A batch rewrites every date it touches, and a file may hold lines of any date, so
+    a backlog taken file by file would rewrite the whole table for each file.
+    """
+    return sales_stream(tables.spark, tables.root, files_per_batch=None)
+
+
 def _record(tables: Tables, job: str, batch_id: int) -> str:
     """Where a job keeps what one batch changed, beside the job's progress."""
     return posixpath.join(checkpoint_for(tables, job), "changes", f"batch-{batch_id}")
@@ -77,7 +86,7 @@ def ingest_lines(tables: Tables, stream: DataFrame | None = None,
         merge_into(batch, path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max",
                    same_partition=redeliveries_keep_date)
 
-    source = stream if stream is not None else sales_stream(tables.spark, tables.root)
+    source = stream if stream is not None else arrived_lines(tables)
     run_available(source.writeStream.foreachBatch(merge),
                   checkpoint_for(tables, "incremental_transaction_ingest"))
     return path
@@ -112,9 +121,9 @@ def upsert_totals(tables: Tables, stream: DataFrame | None = None,
         fresh = product_totals(_null_safe_join(lines, keys, PRODUCT_KEY, "left_semi"))
         current = read_or_empty(spark, totals_path, TOTALS_SCHEMA)
         kept = _null_safe_join(current, keys, PRODUCT_KEY, "left_anti")
-        replace_table(kept.unionByName(fresh).checkpoint(eager=True), totals_path)
+        replace_table(kept.unionByName(fresh), totals_path)
 
-    source = stream if stream is not None else sales_stream(spark, tables.root)
+    source = stream if stream is not None else sales_stream(tables.spark, tables.root)
     run_available(source.writeStream.foreachBatch(merge),
                   checkpoint_for(tables, "store_product_sales_upsert"))
     return totals_path
@@ -172,7 +181,7 @@ def daily_units(tables: Tables, stream: DataFrame | None = None,
         replace_partitions(counts.select(*DAILY_SCHEMA.names), daily_path, "date", days)
         replace_partitions(firsts.where(intake.is_late()), late_path, "date", days)
 
-    source = stream if stream is not None else sales_stream(spark, tables.root)
+    source = stream if stream is not None else sales_stream(tables.spark, tables.root)
     run_available(source.writeStream.foreachBatch(merge),
                   checkpoint_for(tables, "streaming_daily_store_units"))
     return daily_path, late_path

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treadmark.session import checkpoint_dir
+from treadmark.session import settle
 from treadmark.sources.sinks import (
     is_published, read_or_empty, read_published, replace_partitions, replace_table,
 )
@@ -73,9 +73,8 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     batch itself writes to.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
     columns = [f.name for f in schema.fields]
-    incoming = pick_one(batch.select(*columns), key, order, keep).checkpoint(eager=True)
+    incoming = settle(pick_one(batch.select(*columns), key, order, keep))
     table = read_or_empty(spark, path, schema).select(*columns)
     # Earlier versions are found from the key and partition columns alone;
     # whole rows are then read only from the partitions that can change:
@@ -94,16 +93,19 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     winners = pick_one(old.unionByName(incoming), key, order, keep)
     changed = old.withColumn("state", F.lit("old")).unionByName(
         winners.withColumn("state", F.lit("new")))
-    now = changed.checkpoint(eager=True)
-    changed = now
-    if record is not None:
-        if not is_published(spark, record):
-            replace_table(now, record)
+    replayed = record is not None and is_published(spark, record)
+    if record is None or replayed:
+        now = settle(changed)
+    else:
+        replace_table(changed, record)
+    if record is None:
+        changed = now
+    else:
         changed = read_published(spark, record, StructType([*schema.fields]).add("state", "string"))
-    touched = now.select(partition_col).distinct()
-    kept = _null_safe_join(existing, touched, [partition_col], "left_semi") \
-        .join(incoming.select(*key), list(key), "left_anti")
-    rewritten = kept.unionByName(now.where("state = 'new'").drop("state"))
-    replace_partitions(rewritten.checkpoint(eager=True), path, partition_col,
-                       [row[0] for row in touched.collect()])
+        now = now if replayed else changed
+    touched = [row[0] for row in now.select(partition_col).distinct().collect()]
+    kept = existing.where(_one_of(F.col(partition_col), touched)).join(
+        incoming.select(*key), list(key), "left_anti")
+    replace_partitions(kept.unionByName(now.where("state = 'new'").drop("state")), path,
+                       partition_col, touched)
     return changed

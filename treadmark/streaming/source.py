@@ -14,12 +14,13 @@ from treadmark.sources.tables import Tables
 
 
 def sales_stream(spark: SparkSession, root: str, name: str = "txn_lines",
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = 1) -> DataFrame:
     """Sales lines as a stream of the feed's Parquet files.
 
     If the table ``<root>/<name>.parquet`` is a folder, its part files are read
     and more may arrive in it. Otherwise the feed is every file under ``root``
-    whose name starts with ``<name>``.
+    whose name starts with ``<name>``. With ``files_per_batch`` None, all files that
+    have arrived form one batch.
     """
     table = posixpath.join(root.rstrip("/"), f"{name}.parquet")
     folder = spark._jvm.org.apache.hadoop.fs.Path(table)
@@ -27,8 +28,9 @@ def sales_stream(spark: SparkSession, root: str, name: str = "txn_lines",
     arrived = spark._jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"{name}*.parquet")
     if not files.globStatus(arrived):
         raise FileNotFoundError(f"no sales feed at {table}")
-    reader = spark.readStream.schema(schemas.TXN_LINES).option(
-        "maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.TXN_LINES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.exists(folder) and files.getFileStatus(folder).isDirectory():
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
