@@ -167,6 +167,7 @@ def test_partitions_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("name,job", [
     ("incremental_transaction_ingest", jobs.ingest_lines),
     ("store_product_sales_upsert", jobs.upsert_totals),
+    ("streaming_daily_store_units", jobs.daily_units),
 ])
 def test_a_backlog_of_files_is_merged_once(spark, odd_dir, split_feed, name, job):
     base = Tables(spark, odd_dir)
