@@ -168,6 +168,7 @@ def test_partitions_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
     ("incremental_transaction_ingest", jobs.ingest_lines),
     ("store_product_sales_upsert", jobs.upsert_totals),
     ("streaming_daily_store_units", jobs.daily_units),
+    ("streaming_store_zip_share", jobs.maintain_zip_share),
 ])
 def test_a_backlog_of_files_is_merged_once(spark, odd_dir, split_feed, name, job):
     base = Tables(spark, odd_dir)
