@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from treadmark import schemas
 from treadmark.operators import pricing
 from treadmark.plans import price_index as pi
+from treadmark.sources.tables import Tables
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -85,6 +86,14 @@ def test_price_groups_meet_in_one_partition_before_rows_are_copied(spark):
     assert plan.count("Exchange hashpartitioning") == 2  # listing the areas, grouping the rows
 
 
+def test_the_index_sends_sales_lines_between_tasks_once(spark, sf001):
+    tables = Tables(spark, sf001)
+    index = pi.compute_area_price_index(tables)
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("ipm_id#" in line for line in shuffles) == 1
+
+
 def test_suppression_counts_groups_where_their_rows_are_copied(spark, sf001):
     plan = pi.area_price_suppression(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
