@@ -235,3 +235,12 @@ def test_planning_sales_keeps_repeats_when_told_the_feed_is_clean(spark):
     both = planning.planning_sales(tables.txn_lines, tables.product_master, since, until,
                                    dedupe=False)
     assert once.count() == 1 and both.count() == 2
+
+
+def test_stores_meet_the_demand_of_an_area_once_for_all_months(spark, sf001):
+    ratios = planning.demand_ratios(Tables(spark, sf001), date(2026, 11, 1))
+    plan = ratios._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Only the sales per month are; the demand that a store meets is not shuffled by month.
+    by_month = [line for line in shuffles if "org_unit_id#" in line and "month#" in line]
+    assert len(by_month) == 1
