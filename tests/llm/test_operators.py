@@ -123,6 +123,16 @@ def test_each_template_of_a_host_has_its_own_article_region(spark):
     assert texts[99] == "" and len(texts) == 84
 
 
+def test_a_wrapper_comes_from_all_pages_of_its_template(spark):
+    rows = [(i, "http://a.example/", f"<body><p>{'other' if i == 17 else 'same'}</p><hr>"
+             f"<x{i}>{'<li>one' * (1 + i % 3)}</body>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    (found,) = page_wrappers.template_wrappers(pages).collect()
+    assert found.wrapper.startswith("<body><p>#</p><hr>")
+    assert all(f"(<x{i}>)?" in found.wrapper for i in range(40))
+    assert found.wrapper.endswith("(<li>#)+</body>")
+
+
 def test_training_order_reads_back_from_any_slot(spark, docs, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -3,7 +3,8 @@
 Pages of one host with the same outline of outer containers come from one
 template. A wrapper describes it as a regular expression without alternatives:
 tags, text slots, optional parts and repeated groups. It starts as one page's
-stream of tags and texts and is aligned with further pages of the template.
+stream of tags and texts and is aligned with all other pages of the template:
+tasks align the pages that they read, and the wrappers of the tasks are joined.
 Where two texts differ there is a slot; tags that only one page has are
 optional; parts that follow themselves are repeated.
 
@@ -17,13 +18,14 @@ from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -33,8 +35,8 @@ from pyspark.sql import functions as F
 
 from treadmark.llm.common import read_corpus, settled, sorted_groups
 
-#: Pages of each template that are aligned, at most. The text of all is summed.
-ALIGNED_PAGES = 6
+#: Templates whose wrappers a task holds before it hands them on.
+HELD_TEMPLATES = 500
 #: Containers inside each other that an outline tells apart.
 OUTLINE_DEPTH = 5
 LONGEST_GROUP = 8
@@ -204,19 +206,35 @@ def _repeats(pieces: list[Piece]) -> set[tuple[str, ...]]:
             for i in range(len(keys) - 2 * n + 1) if keys[i:i + n] == keys[i + n:i + 2 * n]}
 
 
-def _fold(pieces: list[Piece], groups: list[tuple[str, ...]]) -> list[Piece]:
-    """Put one piece in place of each run of a repeated group."""
+class Wrapper(NamedTuple):
+    """What the aligned pages have in common, and the groups that any of them repeats."""
+
+    groups: frozenset[tuple[str, ...]]
+    pieces: list[Piece]
+
+
+def _fold(pieces: list[Piece], groups: dict[str, list[tuple[str, ...]]]) -> list[Piece]:
+    """Put one piece in place of each run of a repeated group.
+
+    ``groups`` holds them by the keys that a run can begin with: their first, and
+    that of a run which is folded already.
+    """
     keys = [p.key for p in pieces]
     out, at = [], 0
     while at < len(pieces):
-        for group in groups:
-            end = at
-            while tuple(keys[end:end + len(group)]) == group:
-                end += len(group)
+        for group in groups.get(keys[at], ()):
+            end, folded = at, f"({''.join(group)})+"
+            while end < len(keys):
+                if keys[end] == folded:
+                    end += 1
+                elif tuple(keys[end:end + len(group)]) == group:
+                    end += len(group)
+                else:
+                    break
             if end > at:
-                out.append(Piece(f"({''.join(group)})+", pieces[at].path, None,
-                                 sum(p.chars for p in pieces[at:end]),
-                                 starts=sum(p.starts for p in pieces[at:end])))
+                run = pieces[at:end]
+                out.append(Piece(folded, run[0].path, None, sum(p.chars for p in run),
+                                 all(p.optional for p in run), sum(p.starts for p in run)))
                 at = end
                 break
         else:
@@ -225,30 +243,59 @@ def _fold(pieces: list[Piece], groups: list[tuple[str, ...]]) -> list[Piece]:
     return out
 
 
+def _pair(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
+    """Both sides of equal tags and texts in one."""
+    return [Piece(x.key, x.path, x.text if x.text == y.text else None, x.chars + y.chars,
+                  x.optional or y.optional, x.starts + y.starts)
+            for x, y in zip(wrapper, page)]
+
+
 def _align(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
     out: list[Piece] = []
     same = SequenceMatcher(None, [(p.key, p.path) for p in wrapper],
                            [(p.key, p.path) for p in page], autojunk=False)
     for kind, a, b, c, d in same.get_opcodes():
         if kind == "equal":
-            out += [replace(x, text=x.text if x.text == y.text else None, chars=x.chars + y.chars,
-                            starts=x.starts + y.starts)
-                    for x, y in zip(wrapper[a:b], page[c:d])]
+            out += _pair(wrapper[a:b], page[c:d])
         else:
             out += [replace(p, optional=True) for p in wrapper[a:b] + page[c:d]]
     return out
 
 
-def infer_wrapper(sources: list[str]) -> list[Piece]:
-    """The wrapper of a few pages of one template."""
-    pages = [_visible(s) for s in sources]
+def join_wrappers(parts: Iterable[Wrapper]) -> Wrapper:
+    """One wrapper for all pages of ``parts``. Those built alike are joined piece by
+    piece, so only different builds have to be aligned."""
+    parts = list(parts)
+    every = frozenset().union(*(p.groups for p in parts))
+    groups: dict[str, list[tuple[str, ...]]] = {}
     # Short groups first, so that a run of paragraphs is not read as pairs.
-    groups = sorted(set().union(*map(_repeats, pages)), key=lambda g: (len(g), g))
-    folded = [_fold(p, groups) for p in pages]
-    wrapper = folded[0]
-    for page in folded[1:]:
-        wrapper = _align(wrapper, page)
-    return wrapper
+    for group in sorted(every, key=lambda g: (len(g), g)):
+        for key in (group[0], f"({''.join(group)})+"):
+            groups.setdefault(key, []).append(group)
+    builds: dict[tuple[tuple[str, str], ...], list[Piece]] = {}
+    for part in parts:
+        pieces = _fold(part.pieces, groups)
+        build = tuple((p.key, p.path) for p in pieces)
+        builds[build] = _pair(builds[build], pieces) if build in builds else pieces
+    return Wrapper(every, reduce(_align, builds.values()))
+
+
+def _page_wrapper(pieces: list[Piece]) -> Wrapper:
+    return Wrapper(frozenset(_repeats(pieces)), pieces)
+
+
+def infer_wrapper(sources: list[str]) -> list[Piece]:
+    """The wrapper of some pages of one template."""
+    return join_wrappers(_page_wrapper(_visible(s)) for s in sources).pieces
+
+
+def _packed(wrapper: Wrapper) -> str:
+    return json.dumps([sorted(wrapper.groups), [astuple(p) for p in wrapper.pieces]])
+
+
+def _unpacked(text: str) -> Wrapper:
+    groups, pieces = json.loads(text)
+    return Wrapper(frozenset(map(tuple, groups)), [Piece(*p) for p in pieces])
 
 
 def expression(wrapper: list[Piece]) -> str:
@@ -319,17 +366,21 @@ def outline(source: str) -> str:
                            digest_size=8).hexdigest()
 
 
-def _measured(frame: pd.DataFrame) -> pd.DataFrame:
-    """Text sums by container of some pages, and a few of the pages themselves.
+_PARTS = {"host": "string", "outline": "string", "part": "string", "chars": "long",
+          "starts": "long", "low": "long", "high": "long", "wrapper": "string"}
 
-    ``part`` is a container's path, or the number of a page to align.
-    """
+
+def _text_sums(frame: pd.DataFrame, wrappers: dict[tuple[str, str], Wrapper]) -> pd.DataFrame:
+    """Text sums of some pages by container, whose path is ``part``. The pages are
+    also aligned with the ``wrappers`` of their templates."""
     sums: dict[tuple[str, str, str], list[int]] = {}
-    chosen: dict[tuple[str, str, str], tuple[int, str]] = {}
-    for host, source, order in zip(frame.host, frame.html, frame.order):
+    pages: dict[tuple[str, str], list[Wrapper]] = {}
+    for host, source in zip(frame.host, frame.html):
         kind = outline(source)
+        pieces = _visible(source)
+        pages.setdefault((host, kind), []).append(_page_wrapper(pieces))
         own: dict[str, list] = {}
-        for piece in _visible(source):
+        for piece in pieces:
             if piece.chars:
                 held = own.setdefault(piece.path, [0, 0, 0])
                 held[0] += piece.chars
@@ -339,30 +390,38 @@ def _measured(frame: pd.DataFrame) -> pd.DataFrame:
             held = sums.setdefault((host, kind, path), [0, 0, check, check])
             held[:] = (held[0] + chars, held[1] + starts, min(held[2], check),
                        max(held[3], check))
-        number = (host, kind, str(order % ALIGNED_PAGES))
-        if number not in chosen or order < chosen[number][0]:
-            chosen[number] = (order, source)
-    rows = [(*key, *held, None, None) for key, held in sums.items()]
-    rows += [(*key, 0, 0, 0, 0, *held) for key, held in chosen.items()]
-    return pd.DataFrame(rows, columns=["host", "outline", "part", "chars", "starts", "low", "high",
-                                       "order", "html"]).astype({"order": "Int64"})
+    for template, found in pages.items():
+        known = [wrappers[template]] if template in wrappers else []
+        wrappers[template] = join_wrappers(known + found)
+    return pd.DataFrame([(*key, *held, None) for key, held in sums.items()], columns=[*_PARTS])
+
+
+def _wrapper_rows(wrappers: dict[tuple[str, str], Wrapper]) -> pd.DataFrame:
+    return pd.DataFrame([(*template, None, 0, 0, 0, 0, _packed(wrapper))
+                         for template, wrapper in wrappers.items()], columns=[*_PARTS])
 
 
 def template_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``outline``, ``region``, ``opened`` and ``wrapper`` for each
     template of each host of ``url``.
 
-    Each task first sums the text of its pages by container and keeps one page
-    for each of ``ALIGNED_PAGES`` numbers, so a host with a third of all pages
-    moves no more than others.
+    Each task first sums the text of its pages by container and aligns them to one
+    wrapper for each template, so a host with a third of all pages moves no more
+    than others.
     """
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from map(_measured, frames)
+        wrappers: dict[tuple[str, str], Wrapper] = {}
+        for frame in frames:
+            yield _text_sums(frame, wrappers)
+            if len(wrappers) > HELD_TEMPLATES:
+                yield _wrapper_rows(wrappers)
+                wrappers.clear()
+        yield _wrapper_rows(wrappers)
 
     def infer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(frames, "template"):
-            whole = group.html.notna()
-            wrapper = infer_wrapper(group.html[whole].tolist())
+            whole = group.part.isna()
+            wrapper = join_wrappers(map(_unpacked, group.wrappers[whole].iloc[0])).pieces
             slots = {p.path for p in wrapper if p.key == "#" and p.text is None}
             sums = group[~whole]
             region = article_region([
@@ -375,14 +434,12 @@ def template_wrappers(pages: DataFrame) -> DataFrame:
                                 "wrapper": [expression(wrapper)]})
 
     parts = (pages.where(F.length("html") > 0)
-             .select(_host(F.col("url")).alias("host"), "html",
-                     F.xxhash64("url", "html").alias("order"))
-             .mapInPandas(measure, "host string, outline string, part string, chars long, "
-                                   "starts long, low long, high long, order long, html string")
-             .groupBy("host", "outline", "part", F.col("order").isNull().alias("summed"))
+             .select(_host(F.col("url")).alias("host"), "html")
+             .mapInPandas(measure, ", ".join(f"{name} {kind}" for name, kind in _PARTS.items()))
+             .groupBy("host", "outline", "part")
              .agg(F.sum("chars").alias("chars"), F.sum("starts").alias("starts"),
                   F.min("low").alias("low"), F.max("high").alias("high"),
-                  F.min_by("html", "order").alias("html")))
+                  F.sort_array(F.collect_list("wrapper")).alias("wrappers")))
     return (parts.withColumn("template", F.concat_ws(" ", "outline", "host"))
             .repartition("template").sortWithinPartitions("template", "part")
             .mapInPandas(infer, "host string, outline string, region string, "
