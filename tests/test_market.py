@@ -2,7 +2,7 @@
 
 import pytest
 
-from treadmark.operators import demand
+from treadmark.operators import coverage, demand
 from treadmark.plans import market
 from tests.compare import assert_same, duck
 
@@ -54,3 +54,25 @@ def test_only_sums_of_an_area_leave_the_task_that_allocates_its_demand(spark):
     assert sorted(map(tuple, got.collect())) == [
         (1, store, size, "A", None, 20.0 if store < 7 else 2.0, None)
         for store in (0, 1, 2, 7) for size in ("s", "t")]
+
+
+def test_coverage_sends_blended_demand_between_tasks_once(spark):
+    market = spark.createDataFrame(
+        [(1, 7, "a", "x", "t", 3.0, 1.0), (1, 7, "b", "x", "t", 1.0, 1.0),
+         (1, 7, None, "x", "t", 4.0, 2.0), (1, 8, "a", "x", "t", 1.0, 1.0)],
+        "client_id long, org_unit_id long, size_code string, tier string, tire_type string,"
+        " group_atd_units double, group_exp_tires double")
+    stocked = spark.createDataFrame(
+        [(1, 7, "a", "x", "t", 1), (1, 7, "b", "x", "t", 0), (1, 7, None, "x", "t", 1)],
+        "client_id long, org_unit_id long, size_code string, tier string, tire_type string,"
+        " group_stocked int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        covered = coverage.market_coverage(coverage.blended_demand(market), stocked)
+        plan = covered._jdf.queryExecution().executedPlan().toString()
+        found = {r.org_unit_id: r.market_coverage for r in covered.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {7: pytest.approx(0.3 * 3 / 8 + 0.7 * 1 / 4), 8: 0.0}
+    assert plan.count("Exchange hashpartitioning") == 2  # the demand, the stocked groups
