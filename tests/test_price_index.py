@@ -118,3 +118,19 @@ def test_a_stopped_backfill_keeps_each_finished_date(spark, sf001, monkeypatch):
     done.clear()
     assert pi.area_price_index_backfill(spark, sf001, as_of, 3).count() == 0
     assert first == [date(2025, 2, 1), date(2025, 3, 1)] and done == [as_of]
+
+
+def test_stores_are_priced_only_for_products_they_stock(spark):
+    products = spark.createDataFrame([(1, 10, "a")],
+                                     "client_id long, org_unit_id long, ipm_id string")
+    shares = spark.createDataFrame(
+        [(1, 10, "02134", 1.0)],
+        "client_id long, org_unit_id long, zip_code string, units_sold_pct double")
+    index = spark.createDataFrame(
+        [("02134", "a", 5, 90.0), ("02134", "b", 5, 80.0)],
+        "zip_code string, ipm_id string, distance long, unit_retail_normalized double")
+    area = pricing.nearest_area_price(products, shares, index)
+    assert [tuple(r) for r in area.collect()] == [(1, 10, "a", 5, 90.0)]
+    plan = area._jdf.queryExecution().optimizedPlan().toString()
+    by_zip = [line for line in plan.splitlines() if "Join" in line and "(zip_code#" in line]
+    assert by_zip and all("(ipm_id#" in line for line in by_zip)

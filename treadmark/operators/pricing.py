@@ -318,6 +318,9 @@ def nearest_area_price(products: DataFrame, shares: DataFrame, index: DataFrame)
     The ZIPs count by their share of the store's units. Only the smallest distance
     at which the index has a price is used. Prices are summed by distance before
     the nearest is picked, so a store that sells into every ZIP needs no sort.
+
+    Stores meet their own stock before the index, so prices of products that a
+    store does not hold are never copied to it.
     """
     pair = ["client_id", "org_unit_id", "ipm_id"]
     priced = index.where("unit_retail_normalized IS NOT NULL").select(
@@ -325,7 +328,8 @@ def nearest_area_price(products: DataFrame, shares: DataFrame, index: DataFrame)
         products.select("ipm_id").distinct(), "ipm_id", "left_semi")
     weights = shares.where("units_sold_pct > 0").select(
         "client_id", "org_unit_id", "zip_code", F.col("units_sold_pct").alias("share"))
-    sums = (weights.join(priced, "zip_code").join(products, pair, "left_semi")
+    sums = (products.select(*pair).distinct().join(weights, ["client_id", "org_unit_id"])
+            .join(priced, ["zip_code", "ipm_id"])
             .groupBy(*pair, "distance")
             .agg((F.sum(F.expr("price * share")) / F.sum("share")).alias("area_retail")))
     return (sums.groupBy(*pair).agg(F.min(F.struct("distance", "area_retail")).alias("nearest"))
