@@ -241,6 +241,25 @@ def test_stores_meet_the_demand_of_an_area_once_for_all_months(spark, sf001):
     ratios = planning.demand_ratios(Tables(spark, sf001), date(2026, 11, 1))
     plan = ratios._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # Only the sales per month are; the demand that a store meets is not shuffled by month.
+    # Neither a store's sales nor the demand that it meets are shuffled by month.
     by_month = [line for line in shuffles if "org_unit_id#" in line and "month#" in line]
-    assert len(by_month) == 1
+    assert shuffles and len(by_month) == 0
+
+
+def test_backtest_looks_for_repeated_lines_once(spark, sf001):
+    planned = planning.forecast_backtest(Tables(spark, sf001), date(2026, 8, 1))
+    plan = planned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "txn_id#" not in plan
+
+
+def test_line_delivered_with_two_dates_counts_once_in_each_span(spark):
+    arrived = datetime(2026, 6, 1)
+    txn = [(7, 1, 10, 1, "a", "02134", day, units, 0.0, 0.0, arrived)
+           for day, units in ((date(2026, 3, 5), 1.0), (date(2026, 4, 5), 2.0),
+                              (date(2026, 5, 5), 4.0))]
+    tables = _tables(spark, txn, [("a", "S", "Good", "T", "style", "brand")], [])
+    spans = {"spring": (date(2026, 3, 1), date(2026, 5, 1)),
+             "late": (date(2026, 4, 1), date(2026, 6, 1))}
+    held = planning.hold_sales(tables, spans)
+    assert sorted((r.units_sold, r.spring, r.late) for r in held.collect()) == [
+        (1.0, True, False), (2.0, False, True)]
