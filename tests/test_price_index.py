@@ -1,5 +1,6 @@
 """Price index queries against their reference SQL."""
 
+import os
 from datetime import date
 
 import pytest
@@ -120,6 +121,25 @@ def test_a_stopped_backfill_keeps_each_finished_date(spark, sf001, monkeypatch):
     assert first == [date(2025, 2, 1), date(2025, 3, 1)] and done == [as_of]
 
 
+def test_backfill_leaves_no_shuffle_files(spark, sf001, monkeypatch):
+    def index(*args, **kwargs):
+        return spark.range(1000).select(*[
+            F.col("id").cast(f.dataType).alias(f.name) for f in schemas.AREA_PRICE_INDEX.fields
+        ]).repartition(3, "zip_code")
+
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n")
+                if name.endswith(".data")}
+
+    monkeypatch.setattr(pricing, "area_price_index", index)
+    before = shuffle_files()
+    assert pi.area_price_index_backfill(spark, sf001, date(2024, 4, 1), 2).count() == 2000
+    # Counting the rows leaves a few bytes; the published rows took thousands.
+    left = [f for f in shuffle_files() - before if os.path.exists(f)]
+    assert sum(os.path.getsize(f) for f in left) < 2000
+
+
 def test_stores_are_priced_only_for_products_they_stock(spark):
     products = spark.createDataFrame([(1, 10, "a")],
                                      "client_id long, org_unit_id long, ipm_id string")
