@@ -3,6 +3,7 @@ several, and unchanged by a restart."""
 
 import datetime
 import os
+import re
 import tempfile
 
 import duckdb
@@ -12,7 +13,7 @@ from treadmark.plans.market import STORE_ZIP_SHARE_SQL
 from treadmark.sources import sinks
 from treadmark.sources.sinks import read_published
 from treadmark.sources.tables import Tables
-from treadmark.streaming import jobs
+from treadmark.streaming import jobs, merge
 from treadmark.streaming.source import checkpoint_for, sales_stream
 from tests.compare import assert_same, duck
 
@@ -177,3 +178,32 @@ def test_a_backlog_of_files_is_merged_once(spark, odd_dir, split_feed, name, job
     job(tables)
     done = os.listdir(os.path.join(checkpoint_for(tables, name).removeprefix("file:"), "commits"))
     assert [batch for batch in done if batch.isdigit()] == ["0"]
+
+
+def test_a_merge_reads_neither_its_batch_nor_its_table_again(spark, tmp_path, monkeypatch):
+    written, settle = [], merge.settle
+
+    def settled(rows):
+        written.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return settle(rows)
+
+    monkeypatch.setattr(merge, "settle", settled)
+    folder = str(tmp_path)
+    undated = (*_line(3, 100, 3, 2.0, 3)[:4], None, None, None, None, None, None,
+               datetime.datetime(2026, 9, 3))
+    first = [_line(1, 100, 3, 4.0, 3), _line(1, 100, 4, 5.0, 5), _line(2, 100, 3, 1.0, 3), undated]
+    _feed(spark, folder, first)
+    tables = Tables(spark, folder)
+
+    def lines(path):
+        rows = read_published(spark, path, jobs.schemas.TXN_LINES).collect()
+        return sorted((r.txn_id, r.date and r.date.day, r.units_sold) for r in rows)
+
+    assert lines(jobs.ingest_lines(tables)) == [(1, 4, 5.0), (2, 3, 1.0), (3, None, None)]
+    assert not written  # the first lines go straight into the table
+    _feed(spark, folder, first, [_line(2, 100, 5, 7.0, 6), _line(3, 100, 3, 2.0, 6),
+                                 _line(1, 100, 4, 9.0, 4)])
+    assert lines(jobs.ingest_lines(tables)) == [(1, 4, 5.0), (2, 5, 7.0), (3, 3, 2.0)]
+    # Only tables with versions of their partitions have this column.
+    scans = [len(re.findall(r"Relation \[[^]]*version#", plan)) for plan in written]
+    assert max(scans) == 1

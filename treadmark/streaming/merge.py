incremental_transaction_ingest: merge without rereading the batch

Symptom: merging a backlog of sales lines into an empty table read each line about nine times.
Evidence: 29.75 M rows read, 526 MB shuffled and 720 JVM CPU seconds a GB for 3.3 M lines.
Fix: the first rows of a table skip the search for earlier versions; later batches read those once, not twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 632 s, shuffle 5.27 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.98 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4173 -> 2140 s, shuffle 31.75 -> 19.12 GB, spill 0.00 -> 0.00 GB, read 29.16 -> 12.28 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1060 -> 632 s, shuffle 5.20 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 1.97 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,7 +10,8 @@ a fixed column order, so replaying a batch gives the same table.
 
 What a batch changed is written down before the table changes. A replayed
 batch finds its own rows in place and could no longer tell which rows they
-replaced; it reads the record instead.
+replaced; it reads the record instead. The first rows of a table replace none,
+so they are written without looking for earlier versions.
 """
 
 from __future__ import annotations
@@ -74,7 +75,16 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     """
     spark = batch.sparkSession
     columns = [f.name for f in schema.fields]
-    incoming = settle(pick_one(batch.select(*columns), key, order, keep))
+    incoming = pick_one(batch.select(*columns), key, order, keep)
+    recorded = StructType([*schema.fields]).add("state", "string")
+    if not is_published(spark, path):
+        changed = incoming.withColumn("state", F.lit("new"))
+        if record is not None:
+            replace_table(changed, record)
+            changed = read_published(spark, record, recorded)
+        replace_partitions(changed.drop("state"), path, partition_col, [])
+        return changed
+    incoming = settle(incoming)
     table = read_or_empty(spark, path, schema).select(*columns)
     # Earlier versions are found from the key and partition columns alone;
     # whole rows are then read only from the partitions that can change:
@@ -89,7 +99,8 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
                    .select(partition_col))
         values = [row[0] for row in earlier.unionByName(batch_values).distinct().collect()]
     existing = table.where(_one_of(F.col(partition_col), values))
-    old = existing.join(incoming.select(*key), list(key), "left_semi")
+    # Used twice below; without its own copy, the partitions would be read for each use.
+    old = settle(existing.join(incoming.select(*key), list(key), "left_semi"))
     winners = pick_one(old.unionByName(incoming), key, order, keep)
     changed = old.withColumn("state", F.lit("old")).unionByName(
         winners.withColumn("state", F.lit("new")))
@@ -101,7 +112,7 @@ def merge_into(batch: DataFrame, path: str, schema: StructType, key: Sequence[st
     if record is None:
         changed = now
     else:
-        changed = read_published(spark, record, StructType([*schema.fields]).add("state", "string"))
+        changed = read_published(spark, record, recorded)
         now = now if replayed else changed
     touched = [row[0] for row in now.select(partition_col).distinct().collect()]
     kept = existing.where(_one_of(F.col(partition_col), touched)).join(
