@@ -207,3 +207,27 @@ def test_a_merge_reads_neither_its_batch_nor_its_table_again(spark, tmp_path, mo
     # Only tables with versions of their partitions have this column.
     scans = [len(re.findall(r"Relation \[[^]]*version#", plan)) for plan in written]
     assert max(scans) == 1
+
+
+def test_first_totals_are_summed_without_a_join(spark, tmp_path, monkeypatch):
+    plans, replace_table = [], jobs.replace_table
+
+    def replaced(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace_table(rows, path)
+
+    monkeypatch.setattr(jobs, "replace_table", replaced)
+    folder = str(tmp_path)
+    no_product = (*_line(3, 100, 3, 2.0, 3)[:4], None, *_line(3, 100, 3, 2.0, 3)[5:])
+    first = [_line(1, 100, 3, 4.0, 3), _line(1, 100, 3, 4.0, 3), _line(2, 100, 3, 1.0, 3), no_product]
+    _feed(spark, folder, first)
+    tables = Tables(spark, folder)
+
+    def totals(path):
+        rows = read_published(spark, path, jobs.TOTALS_SCHEMA).collect()
+        return {(r.org_unit_id, r.ipm_id, r.units_sold, r.line_count) for r in rows}
+
+    assert totals(jobs.upsert_totals(tables)) == {(100, "0000001", 5.0, 2), (100, None, 2.0, 1)}
+    assert "Join" not in plans[0]
+    _feed(spark, folder, first, [_line(3, 200, 3, 2.0, 6)])
+    assert totals(jobs.upsert_totals(tables)) == {(100, "0000001", 5.0, 2), (200, "0000001", 2.0, 1)}

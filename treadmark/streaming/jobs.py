store_product_sales_upsert: sum first totals without matching lines

Symptom: the first totals matched every sales line with the products that had just changed, which are all of them.
Evidence: 34.18 M rows read, 713 MB shuffled and 786 JVM CPU seconds a GB for 3.3 M lines.
Fix: while there are no totals yet, the lines are summed directly; later batches still refresh changed products only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 866 s, shuffle 7.17 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.09 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5518 -> 3045 s, shuffle 43.80 -> 24.40 GB, spill 0.00 -> 0.00 GB, read 29.95 -> 18.80 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1214 -> 783 s, shuffle 6.86 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.01 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,7 +13,7 @@ from treadmark import schemas
 from treadmark.defaults import DEFAULT_AS_OF
 from treadmark.operators import demand, intake
 from treadmark.sources.sinks import (
-    read_or_empty, read_published, replace_partitions, replace_table,
+    is_published, read_or_empty, read_published, replace_partitions, replace_table,
 )
 from treadmark.sources.tables import Tables
 from treadmark.streaming.merge import _null_safe_join, merge_into
@@ -116,8 +116,12 @@ def upsert_totals(tables: Tables, stream: DataFrame | None = None,
         changed = merge_into(batch, lines_path, schemas.TXN_LINES, TXN_KEY, LATEST_ORDER, "max",
                              same_partition=redeliveries_keep_date,
                              record=_record(tables, "store_product_sales_upsert", batch_id))
-        keys = changed.select(*PRODUCT_KEY).distinct()
         lines = read_or_empty(spark, lines_path, schemas.TXN_LINES)
+        if not is_published(spark, totals_path):
+            # Without earlier totals every key is new, so no line has to be matched.
+            replace_table(product_totals(lines), totals_path)
+            return
+        keys = changed.select(*PRODUCT_KEY).distinct()
         fresh = product_totals(_null_safe_join(lines, keys, PRODUCT_KEY, "left_semi"))
         current = read_or_empty(spark, totals_path, TOTALS_SCHEMA)
         kept = _null_safe_join(current, keys, PRODUCT_KEY, "left_anti")
