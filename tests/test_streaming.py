@@ -231,3 +231,28 @@ def test_first_totals_are_summed_without_a_join(spark, tmp_path, monkeypatch):
     assert "Join" not in plans[0]
     _feed(spark, folder, first, [_line(3, 200, 3, 2.0, 6)])
     assert totals(jobs.upsert_totals(tables)) == {(100, "0000001", 5.0, 2), (200, "0000001", 2.0, 1)}
+
+
+def test_first_days_are_written_without_listing_them(spark, tmp_path, monkeypatch):
+    touched, replace_partitions = [], jobs.replace_partitions
+
+    def replaced(rows, path, column, days):
+        touched.append([day.day for day in days])
+        if len(touched) == 2:
+            raise RuntimeError("stopped for the test")
+        replace_partitions(rows, path, column, days)
+
+    monkeypatch.setattr(jobs, "replace_partitions", replaced)
+    folder = str(tmp_path)
+    undated = (*_line(4, 100, 3, 2.0, 3)[:6], None, *_line(4, 100, 3, 2.0, 3)[7:])
+    first = [_line(1, 100, 3, 4.0, 3), _line(1, 100, 3, 4.0, 3), _line(2, 100, 3, 1.0, 20), undated]
+    _feed(spark, folder, first)
+    tables = Tables(spark, folder)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.daily_units(tables)
+    assert touched == [[], []]
+    daily, late = jobs.daily_units(tables)  # the late lines were not written yet
+    assert touched[2:] == [[3], [3]]
+    rows = read_published(spark, daily, jobs.DAILY_SCHEMA).collect()
+    assert [(r.org_unit_id, r.date.day, r.units_sold, r.lines) for r in rows] == [(100, 3, 4.0, 1)]
+    assert [r.txn_id for r in read_published(spark, late, jobs.schemas.TXN_LINES).collect()] == [2]

streaming_daily_store_units: write first days without listing them

Symptom: the first batch read all of its lines again to list the days it had to replace, though there were none.
Evidence: 37.19 M rows read, 550 MB shuffled and 594 JVM CPU seconds a GB for 3.3 M lines.
Fix: days are listed only when earlier daily units or late lines exist.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1087 -> 792 s, shuffle 5.48 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.57 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4186 -> 2786 s, shuffle 33.13 -> 20.50 GB, spill 0.00 -> 0.00 GB, read 32.40 -> 22.08 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1040 -> 786 s, shuffle 5.40 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.56 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -172,12 +172,15 @@ def daily_units(tables: Tables, stream: DataFrame | None = None,
         changed = merge_into(batch, firsts_path, schemas.TXN_LINES, TXN_KEY,
                              LATEST_ORDER, "min", same_partition=redeliveries_keep_date,
                              record=_record(tables, "streaming_daily_store_units", batch_id))
-        # The dates one batch touched: a short list, so the reread of first
-        # arrivals is pruned to those partitions.
-        days = [row[0] for row in
-                changed.select("date").where(F.col("date").isNotNull()).distinct().collect()]
         firsts = read_or_empty(spark, firsts_path, schemas.TXN_LINES).where(
-            F.col("date").isin(days) if days else F.lit(False))
+            F.col("date").isNotNull())
+        days = []
+        if is_published(spark, daily_path) or is_published(spark, late_path):
+            # The dates one batch touched: a short list, so the reread of first
+            # arrivals is pruned to those partitions. The first days replace none.
+            days = [row[0] for row in
+                    changed.select("date").where(F.col("date").isNotNull()).distinct().collect()]
+            firsts = firsts.where(F.col("date").isin(days) if days else F.lit(False))
         on_time = firsts.where(~intake.is_late())
         counts = (on_time.groupBy("org_unit_id", "date")
                   .agg(F.sum("units_sold").alias("units_sold"),
